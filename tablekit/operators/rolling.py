@@ -153,3 +153,78 @@ def zscore(value: str, mean_col: str, std_col: str, zero_std_divisor: float | No
     else:
         d = F.when(s == 0, F.lit(float(zero_std_divisor))).otherwise(s)
     return F.when(x.isNotNull() & s.isNotNull(), F.try_divide(x - m, d))
+
+
+def equal_value_runs(
+    df: DataFrame,
+    value: str,
+    id_col: str,
+    position: str = "row_id",
+    min_length: int = 1000,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Maximal stretches of consecutive rows whose ``value`` is non-null and equal,
+    at least ``min_length`` rows long.
+
+    Returns ``first_<id>``, ``last_<id>``, ``n_rows`` and ``value`` per run.
+
+    A row *starts* a run when its value differs from the previous row's (or the
+    previous one is null).  A row is *deep* when no run starts among itself and
+    the ``min_length - 1`` rows before it: exactly the rows that close at least
+    ``min_length`` equal values.  Deep rows are found with running counts inside
+    blocks, so no task sees more than one block.  Each deep row learns its run's
+    start from the latest start in its block or, for runs longer than a block,
+    from a per-block carry table (one row per block).  Deep rows are then
+    grouped by run start; the grouping is algebraic, so even a run holding a
+    large share of the table is combined map-side.
+    """
+    if min_length < 2:
+        raise ValueError("min_length must be at least 2")
+    blocked = block_rows(df, position, min_length - 1, block_size)
+    w = Window.partitionBy(_BLK).orderBy(position)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col(value)
+    prev = F.lag(x, 1).over(w)
+    has_prev = F.lag(F.lit(1), 1).over(w).isNotNull()
+    start_at = F.struct(F.col(position).alias("pos"), F.col(id_col).alias("id"))
+    # The first row of a block partition is either the table's first row (a start
+    # when non-null) or a copy whose predecessor lies outside the partition; a
+    # copy's flag is never needed, so it is not marked.
+    differs = F.when(has_prev, prev.isNull() | (prev != x)).otherwise(F.col(_OWN))
+    marked = blocked.withColumn("_tk_start", x.isNotNull() & differs)
+    marked = marked.withColumn(
+        "_tk_cs", F.sum(F.col("_tk_start").cast("int")).over(run)
+    ).withColumn(
+        "_tk_ls", F.last(F.when(F.col("_tk_start"), start_at), ignorenulls=True).over(run)
+    )
+    marked = marked.withColumn(
+        "_tk_recent", F.col("_tk_cs") - F.lag("_tk_cs", min_length - 1, 0).over(w)
+    )
+    own = marked.where(F.col(_OWN))
+
+    # Latest run start of every block, carried forward to the blocks after it.
+    per_block = own.groupBy(_BLK).agg(
+        F.max(F.when(F.col("_tk_start"), start_at)).alias("_tk_blk_last")
+    )
+    before = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(
+        _BLK, F.last("_tk_blk_last", ignorenulls=True).over(before).alias("_tk_carry")
+    )
+
+    deep = own.where(x.isNotNull() & (F.col("_tk_recent") == 0))
+    deep = deep.join(carry, _BLK, "left").withColumn(
+        "_tk_run", F.coalesce(F.col("_tk_ls"), F.col("_tk_carry"))
+    )
+    runs = deep.groupBy(
+        F.col("_tk_run.pos").alias("_tk_first_pos"), F.col("_tk_run.id").alias(f"first_{id_col}")
+    ).agg(
+        F.max(position).alias("_tk_last_pos"),
+        F.max_by(F.col(id_col), F.col(position)).alias(f"last_{id_col}"),
+        F.max(x).alias(value),
+    )
+    return runs.select(
+        f"first_{id_col}",
+        f"last_{id_col}",
+        (F.col("_tk_last_pos") - F.col("_tk_first_pos") + 1).alias("n_rows"),
+        value,
+    )
