@@ -43,19 +43,26 @@ def with_row_position(
     position: str = "row_id",
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``position``: 0..n-1 in ``order_by`` order (within ``partition_by`` groups).
 
     The order key must be unique (within a group); ties would be numbered in
     an unspecified order.  Group keys must not be null.  The result does not
     depend on the partition count.
+
+    ``drop_copies`` keeps one row per key.  Rows with equal keys meet in the
+    same range partition, so this costs no shuffle beyond the range exchange;
+    use it when rows with equal keys are exact copies.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [*partition_by, *order_by]
     n = num_partitions or default_partitions(df)
+    ranged = df.repartitionByRange(n, *keys)
+    if drop_copies:
+        ranged = ranged.dropDuplicates(keys)
     ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -7,11 +7,12 @@ are avoided here:
 * Rows are cut into blocks of ``block_size`` consecutive positions.  The last
   ``window - 1`` rows of each block are copied into the next block, so every
   frame lies inside one block and blocks are independent window partitions.
-  The copies cost ``(window - 1) / block_size`` extra rows (1.5% by default).
-* Inside a block, running count, sum and sum of squares of ``x - k`` (``k`` the
-  block's first value, to keep the sums small) are taken once per row; a
-  frame's totals are the running totals minus the totals ``window`` rows
-  earlier.  Cost per row is constant, whatever the window length.
+  The copies cost ``(window - 1) / block_size`` extra rows (6% by default).
+* Inside a block, running count, sum and sum of squares of ``x - c`` (``c`` the
+  block's mean, to keep the sums small) are taken once per row; a frame's
+  totals are the running totals minus the totals ``window`` rows earlier.
+  Cost per row is constant, whatever the window length, and the whole
+  computation is two window passes over each block.
 * Running sums leave rounding noise where the frame is constant, so a second
   running quantity - the index of the latest change of value - detects frames
   whose values are all equal; their standard deviation is exactly 0 and their
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.columns import finite_or_null
 
-DEFAULT_BLOCK_SIZE = 65_536
+DEFAULT_BLOCK_SIZE = 16_384
 
 _BLK = "_tk_blk"
 _OWN = "_tk_own"
@@ -80,68 +81,72 @@ def rolling_features(
     w = Window.partitionBy(*group_by, _BLK).orderBy(position)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    out = blocked
-    for k in lags:
-        out = out.withColumn(f"{lag_prefix}{k}", F.lag(F.col(value), k).over(w))
-
-    if mean_col or std_col:
-        x = finite_or_null(F.col(value))
-        out = out.withColumn("_tk_x", x).withColumn(
-            "_tk_k", F.first("_tk_x", ignorenulls=True).over(whole)
-        )
-        d = F.col("_tk_x") - F.col("_tk_k")
-        prev = F.last("_tk_x", ignorenulls=True).over(earlier)
-        out = (
-            out.withColumn("_tk_cn", F.count("_tk_x").over(run))
-            .withColumn("_tk_cs", F.coalesce(F.sum(d).over(run), F.lit(0.0)))
-            .withColumn("_tk_cq", F.coalesce(F.sum(d * d).over(run), F.lit(0.0)))
-            .withColumn("_tk_last", F.last("_tk_x", ignorenulls=True).over(run))
-            .withColumn("_tk_prev", prev)
-        )
-        # N-index (running non-null count) of each change of value, and the latest one.
-        change = F.when(
-            F.col("_tk_x").isNotNull()
-            & F.col("_tk_prev").isNotNull()
-            & (F.col("_tk_x") != F.col("_tk_prev")),
-            F.col("_tk_cn"),
-        )
-        out = out.withColumn("_tk_chg", change).withColumn(
-            "_tk_m", F.coalesce(F.max("_tk_chg").over(run), F.lit(0))
-        )
-        cn0 = F.lag("_tk_cn", window, 0).over(w)
-        out = (
-            out.withColumn("_tk_n", F.col("_tk_cn") - cn0)
-            .withColumn("_tk_p", F.col("_tk_cs") - F.lag("_tk_cs", window, 0.0).over(w))
-            .withColumn("_tk_q", F.col("_tk_cq") - F.lag("_tk_cq", window, 0.0).over(w))
-            .withColumn("_tk_eq", F.col("_tk_m") <= cn0 + F.lit(1))
+    lag_cols = {f"{lag_prefix}{k}": F.lag(F.col(value), k).over(w) for k in lags}
+    if not (mean_col or std_col):
+        return blocked.withColumns(lag_cols).where(F.col(_OWN)).drop(_BLK, _OWN)
+
+    # Shift every block by its own mean so running sums stay small.  The
+    # per-block table is joined on the block key, the same key the windows
+    # partition on, so the join adds no exchange of the rows.
+    x = finite_or_null(F.col(value))
+    centres = (
+        blocked.where(F.col(_OWN))
+        .groupBy(*group_by, _BLK)
+        .agg(F.coalesce(F.avg(x), F.lit(0.0)).alias("_tk_c"))
+    )
+    out = blocked.join(centres, [*group_by, _BLK], "left").withColumn("_tk_x", x)
+    d = F.col("_tk_x") - F.coalesce(F.col("_tk_c"), F.lit(0.0))
+    # Pass 1: lags and running totals.
+    out = out.withColumns(
+        {
+            **lag_cols,
+            "_tk_cn": F.count("_tk_x").over(run),
+            "_tk_cs": F.coalesce(F.sum(d).over(run), F.lit(0.0)),
+            "_tk_cq": F.coalesce(F.sum(d * d).over(run), F.lit(0.0)),
+            "_tk_last": F.last("_tk_x", ignorenulls=True).over(run),
+            "_tk_prev": F.last("_tk_x", ignorenulls=True).over(earlier),
+        }
+    )
+    # Pass 2: frame totals (running totals minus those `window` rows earlier) and
+    # the N-index (running non-null count) of the latest change of value.
+    change = F.when(
+        F.col("_tk_x").isNotNull()
+        & F.col("_tk_prev").isNotNull()
+        & (F.col("_tk_x") != F.col("_tk_prev")),
+        F.col("_tk_cn"),
+    )
+    out = out.withColumns(
+        {
+            "_tk_m": F.coalesce(F.max(change).over(run), F.lit(0)),
+            "_tk_cn0": F.lag("_tk_cn", window, 0).over(w),
+            "_tk_cs0": F.lag("_tk_cs", window, 0.0).over(w),
+            "_tk_cq0": F.lag("_tk_cq", window, 0.0).over(w),
+        }
+    ).where(F.col(_OWN))
+    n = F.col("_tk_cn") - F.col("_tk_cn0")
+    p = F.col("_tk_cs") - F.col("_tk_cs0")
+    q = F.col("_tk_cq") - F.col("_tk_cq0")
+    # All values of the frame are equal when no change of value falls after the
+    # frame's first non-null value.
+    equal = F.col("_tk_m") <= F.col("_tk_cn0") + F.lit(1)
+    centre = F.coalesce(F.col("_tk_c"), F.lit(0.0))
+    results = {}
+    if mean_col:
+        results[mean_col] = F.when(
+            n >= F.lit(max(1, min_periods)),
+            F.when(equal, F.col("_tk_last")).otherwise(centre + p / n),
         )
-        n, p, q = F.col("_tk_n"), F.col("_tk_p"), F.col("_tk_q")
-        if mean_col:
-            out = out.withColumn(
-                mean_col,
-                F.when(
-                    n >= F.lit(max(1, min_periods)),
-                    F.when(F.col("_tk_eq"), F.col("_tk_last")).otherwise(
-                        F.col("_tk_k") + p / n
-                    ),
-                ),
-            )
-        if std_col:
-            var = F.greatest(q - p * p / n, F.lit(0.0)) / (n - F.lit(1))
-            out = out.withColumn(
-                std_col,
-                F.when(
-                    n >= F.lit(max(2, min_periods)),
-                    F.when(F.col("_tk_eq"), F.lit(0.0)).otherwise(F.sqrt(var)),
-                ),
-            )
-        out = out.drop(
-            "_tk_x", "_tk_k", "_tk_cn", "_tk_cs", "_tk_cq", "_tk_last", "_tk_prev",
-            "_tk_chg", "_tk_m", "_tk_n", "_tk_p", "_tk_q", "_tk_eq",
+    if std_col:
+        var = F.greatest(q - p * p / n, F.lit(0.0)) / (n - F.lit(1))
+        results[std_col] = F.when(
+            n >= F.lit(max(2, min_periods)), F.when(equal, F.lit(0.0)).otherwise(F.sqrt(var))
         )
-    return out.where(F.col(_OWN)).drop(_BLK, _OWN)
+    out = out.withColumns(results)
+    return out.drop(
+        _BLK, _OWN, "_tk_c", "_tk_x", "_tk_cn", "_tk_cs", "_tk_cq", "_tk_last", "_tk_prev",
+        "_tk_m", "_tk_cn0", "_tk_cs0", "_tk_cq0",
+    )
 
 
 def zscore(value: str, mean_col: str, std_col: str, zero_std_divisor: float | None = 1.0):

@@ -37,7 +37,14 @@ from tablekit.operators.ordering import with_row_position
 from tablekit.operators.rolling import DEFAULT_BLOCK_SIZE, rolling_features
 from tablekit.plans.ordered import attach_group_means
 from tablekit.plans.readings_sql import POSITIONED_READINGS
-from tablekit.sources.readings import FEED_ORDER, READINGS_COLUMNS, load_distinct_readings
+from tablekit.sources.readings import (
+    FEED_ORDER,
+    READINGS_COLUMNS,
+    distinct_readings,
+    load_distinct_readings,
+    load_readings,
+    with_nan_as_null,
+)
 from tablekit.workspace import output_path
 
 
@@ -86,10 +93,21 @@ def feature_columns(opts: EnrichmentOptions) -> list[str]:
     return cols
 
 
-def enrich(readings: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
-    """Enrich distinct readings (NaN already null) with the pipeline's features."""
-    positioned = with_row_position(readings, FEED_ORDER, "row_id")
-    rolled = rolling_features(
+def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
+    """Enrich the readings feed (repeated deliveries included) with the pipeline's features.
+
+    Positions and trailing features are computed on a narrow projection
+    (id, event time text, value_a) that is de-duplicated inside the range
+    shuffle ordering it: the range shuffle, the checkpoint and the block
+    windows never carry the wide text columns.  The narrow feature table is
+    then joined back on reading_id to the de-duplicated wide rows; the wide
+    side is already hash partitioned on reading_id by its de-duplication, so
+    only the narrow side moves.
+    """
+    readings = distinct_readings(feed)
+    narrow = with_nan_as_null(feed.select("reading_id", "date_str", "value_a"))
+    positioned = with_row_position(narrow, FEED_ORDER, "row_id", drop_copies=True)
+    features = rolling_features(
         positioned,
         "value_a",
         window=opts.window,
@@ -97,7 +115,8 @@ def enrich(readings: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame
         block_size=opts.block_size,
         mean_col="_mean",
         std_col="_std",
-    )
+    ).drop("date_str", "value_a")
+    rolled = readings.join(features, "reading_id", "inner")
     std = F.col("_std")
     if opts.fill_missing_std is not None:
         std = F.coalesce(std, F.lit(float(opts.fill_missing_std)))
@@ -134,7 +153,8 @@ def enrich(readings: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame
         )
     if opts.upper_label:
         out = out.withColumn("category_upper", upper_case("category_a"))
-    out = attach_group_means(out, "category_a", list(opts.group_mean_measures))
+    measures = list(opts.group_mean_measures)
+    out = attach_group_means(out, "category_a", measures, source=readings)
     return out.select(*feature_columns(opts))
 
 
@@ -165,14 +185,14 @@ def run_feature_pipeline(
 ) -> PipelineResult:
     """Enrich the distinct readings of ``folder``, write the enriched table, and
     write the label summary and the filtered rows taken from that table."""
-    readings = load_distinct_readings(spark, folder)
+    feed = load_readings(spark, folder)
     base = output_path(spark, folder, opts.name)
     enriched_path, summary_path, filtered_path = (
         f"{base}/enriched",
         f"{base}/summary",
         f"{base}/filtered",
     )
-    enrich(readings, opts).write.mode("overwrite").parquet(enriched_path)
+    enrich(feed, opts).write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     label_summary(enriched, opts.summary).write.mode("overwrite").parquet(summary_path)
     filter_above_mean(enriched, "value_a").write.mode("overwrite").parquet(filtered_path)

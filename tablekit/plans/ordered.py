@@ -17,7 +17,12 @@ from tablekit.operators.joins import join_checked
 from tablekit.operators.ordering import with_row_position
 from tablekit.operators.rolling import equal_value_runs, rolling_features, zscore
 from tablekit.plans.readings_sql import DISTINCT_READINGS, POSITIONED_READINGS
-from tablekit.sources.readings import FEED_ORDER, load_distinct_readings
+from tablekit.sources.readings import (
+    FEED_ORDER,
+    load_distinct_readings,
+    load_readings,
+    with_nan_as_null,
+)
 
 WINDOW = 1000
 RUN_MIN_LENGTH = 1000
@@ -25,9 +30,14 @@ SEQUENCE_START = "2020-01-01 00:00:00"
 
 
 def positioned_readings(spark: SparkSession, folder: str, columns=("value_a",)) -> DataFrame:
-    """Distinct readings with ``row_id``, their 0-based place in feed order."""
-    r = load_distinct_readings(spark, folder, ["date_str", *columns])
-    return with_row_position(r, FEED_ORDER, "row_id")
+    """Distinct readings with ``row_id``, their 0-based place in feed order.
+
+    Repeated deliveries are exact copies with the same (date_str, reading_id),
+    so they are dropped inside the range partitioning that orders the feed:
+    one shuffle both de-duplicates and orders.
+    """
+    r = with_nan_as_null(load_readings(spark, folder).select("reading_id", "date_str", *columns))
+    return with_row_position(r, FEED_ORDER, "row_id", drop_copies=True)
 
 
 def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,10 +180,10 @@ def source_trailing_zscore(spark: SparkSession, folder: str) -> DataFrame:
     one source, so a source holding a large share of the feed is still spread
     over many tasks.
     """
-    r = load_distinct_readings(spark, folder, ["source_id", "date_str", "value_a"]).where(
-        F.col("source_id").isNotNull()
-    )
-    p = with_row_position(r, FEED_ORDER, "src_pos", partition_by=["source_id"])
+    r = with_nan_as_null(
+        load_readings(spark, folder).select("reading_id", "source_id", "date_str", "value_a")
+    ).where(F.col("source_id").isNotNull())
+    p = with_row_position(r, FEED_ORDER, "src_pos", partition_by=["source_id"], drop_copies=True)
     rolled = rolling_features(p, "value_a", position="src_pos", window=WINDOW, group_by=["source_id"])
     return rolled.select(
         "reading_id",
@@ -221,15 +231,20 @@ def label_group_means(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def attach_group_means(df: DataFrame, key: str, measures) -> DataFrame:
+def attach_group_means(
+    df: DataFrame, key: str, measures, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``<measure>_group_mean``: the measure's mean over rows with the same key.
 
     Equivalent to ``avg(x) OVER (PARTITION BY key)`` but planned as one
     algebraic aggregate joined back, so a hot key does not land in one task.
-    Rows with a null key get null means.
+    Rows with a null key get null means.  The means are taken over ``source``
+    (default ``df``); pass the plain input when ``df`` is an expensive plan
+    with the same rows, so only the needed columns are read for the means.
     """
+    source = df if source is None else source
     means = (
-        df.where(F.col(key).isNotNull())
+        source.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(*[mean(m).alias(f"{m}_group_mean") for m in measures])
     )
