@@ -254,14 +254,18 @@ INGEST_TYPES = {"quantity": "tinyint", "score": "smallint", "priority": "tinyint
 
 
 def typed_readings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into a typed, de-duplicated readings table and a quarantine.
+    """Split the feed into a typed, de-duplicated readings table and a quarantine."""
+    return type_readings(distinct_readings(feed))
 
-    event_time is date_str read as a timestamp; measures become 32-bit floats
-    (NaN as null); quantity and priority tinyint, score smallint; is_flagged a
-    boolean from exactly 'True' or 'False'.  Readings whose integers do not fit
-    their narrow type go to the quarantine with the reason.
+
+def type_readings(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct readings (NaN already null) into typed rows and a quarantine.
+
+    event_time is date_str read as a timestamp; measures become 32-bit floats;
+    quantity and priority tinyint, score smallint; is_flagged a boolean from
+    exactly 'True' or 'False'.  Readings whose integers do not fit their
+    narrow type go to the quarantine with the reason.
     """
-    r = distinct_readings(feed)
     ok = F.lit(True)
     reasons = []
     for c, t in INGEST_TYPES.items():
