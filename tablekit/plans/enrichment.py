@@ -185,8 +185,12 @@ def run_feature_pipeline(
 ) -> PipelineResult:
     """Enrich the distinct readings of ``folder``, write the enriched table, and
     write the label summary and the filtered rows taken from that table."""
-    feed = load_readings(spark, folder)
-    base = output_path(spark, folder, opts.name)
+    return run_pipeline_on(load_readings(spark, folder), output_path(spark, folder, opts.name), opts)
+
+
+def run_pipeline_on(feed: DataFrame, base: str, opts: EnrichmentOptions = STANDARD) -> PipelineResult:
+    """The feature pipeline over any readings feed, writing below ``base``."""
+    spark = feed.sparkSession
     enriched_path, summary_path, filtered_path = (
         f"{base}/enriched",
         f"{base}/summary",
