@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.aggregates import mean
+from tablekit.operators.aggregates import mean as mean_of
 
 
 def flagged_high_level(
@@ -38,16 +38,22 @@ def filter_conjunction(df: DataFrame, **predicate_args) -> DataFrame:
 
 
 def filter_above_mean(
-    df: DataFrame, measure: str = "value_a", base: DataFrame | None = None, **predicate_args
+    df: DataFrame,
+    measure: str = "value_a",
+    base: DataFrame | None = None,
+    mean: DataFrame | None = None,
+    **predicate_args,
 ) -> DataFrame:
     """:func:`filter_conjunction` plus ``measure`` strictly above its mean.
 
     The mean is taken over ``base`` (default: ``df`` itself, before any
-    filtering).  It is a one-row aggregate joined to every row, which Spark
-    plans as a broadcast nested-loop join against a single row: no shuffle of
-    the large side.
+    filtering), or given directly as a one-row frame with column ``_mean``.
+    It is joined to every row as a broadcast nested-loop join against a single
+    row: no shuffle of the large side.
     """
-    base = df if base is None else base
-    m = base.agg(mean(measure).alias("_mean"))
+    if mean is None:
+        base = df if base is None else base
+        mean = base.agg(mean_of(measure).alias("_mean"))
+    m = mean
     kept = df.where(flagged_high_level(**predicate_args))
     return kept.join(F.broadcast(m), F.col(measure) > F.col("_mean"), "left_semi")

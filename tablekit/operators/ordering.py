@@ -4,9 +4,11 @@ A global ``row_number()`` window puts every row into one task, and
 ``monotonically_increasing_id`` leaves gaps.  Instead:
 
 1. range-partition on the order key and sort inside each partition;
-2. record each row's partition and its place inside the partition, then cut
-   the lineage with a reliable ``checkpoint`` so that both are fixed even if
-   executors are lost and stages rerun (range bounds come from sampling);
+2. record each row's partition and its place inside the partition as columns,
+   and write the rows as a Parquet table in the shared checkpoint folder; the
+   written table fixes both (range bounds come from sampling and would
+   otherwise be redrawn by a recomputation), and later stages re-read it
+   instead of replaying the shuffle when executors are lost;
 3. count rows per partition (a tiny table: one row per partition), turn the
    counts into start offsets and broadcast them - their size is bounded by the
    partition count, not by the data;
@@ -25,8 +27,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+import uuid
+
 from tablekit.operators.joins import join_checked
-from tablekit.workspace import ensure_checkpoint_dir
+from tablekit.workspace import shared_root
 
 _PART = "_tk_part"
 _MID = "_tk_mid"
@@ -51,22 +55,27 @@ def with_row_position(
     an unspecified order.  Group keys must not be null.  The result does not
     depend on the partition count.
 
-    ``drop_copies`` keeps one row per key.  Rows with equal keys meet in the
-    same range partition, so this costs no shuffle beyond the range exchange;
-    use it when rows with equal keys are exact copies.
+    ``drop_copies`` drops exact copies (rows equal in every column).  Copies
+    meet in the same range partition, so this costs no shuffle beyond the
+    range exchange; use it when rows with equal keys are exact copies.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     keys = [*partition_by, *order_by]
     n = num_partitions or default_partitions(df)
     ranged = df.repartitionByRange(n, *keys)
     if drop_copies:
-        ranged = ranged.dropDuplicates(keys)
+        # Equal rows share their key, so the range partitioning already
+        # clusters them: a hash aggregate on the whole row drops them in place.
+        ranged = ranged.distinct()
     ranged = (
         ranged.sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    # A new folder per call: concurrent jobs never share one.
+    cut = f"{shared_root(spark)}/tablekit-positions/{uuid.uuid4().hex}"
+    ranged.write.parquet(cut)
+    ranged = spark.read.parquet(cut)
     # Place inside the partition: monotonically_increasing_id is
     # (partition index << 33) + record number in the partition.
     local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)

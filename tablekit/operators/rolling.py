@@ -7,7 +7,9 @@ are avoided here:
 * Rows are cut into blocks of ``block_size`` consecutive positions.  The last
   ``window - 1`` rows of each block are copied into the next block, so every
   frame lies inside one block and blocks are independent window partitions.
-  The copies cost ``(window - 1) / block_size`` extra rows (6% by default).
+  The copies cost ``(window - 1) / block_size`` extra rows (1.5% for full-size
+  blocks of 65,536 rows; smaller tables get smaller blocks so that every core
+  has work, see :func:`block_size_for`).
 * Inside a block, running count, sum and sum of squares of ``x - c`` (``c`` the
   block's mean, to keep the sums small) are taken once per row; a frame's
   totals are the running totals minus the totals ``window`` rows earlier.
@@ -31,12 +33,29 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.columns import finite_or_null
 
-DEFAULT_BLOCK_SIZE = 16_384
+DEFAULT_BLOCK_SIZE = 65_536
 
 _BLK = "_tk_blk"
 _OWN = "_tk_own"
 
 
+def block_size_for(n_rows: int, parallelism: int, overlap: int, largest: int = DEFAULT_BLOCK_SIZE) -> int:
+    """Rows per block: full-size blocks for large tables, about two blocks per
+    core for small ones, and never so small that copies exceed a quarter of a block."""
+    per_core = -(-n_rows // max(1, 2 * parallelism))
+    return max(4 * max(overlap, 1), min(largest, per_core))
+
+
+def auto_block_size(df: DataFrame, position: str, overlap: int, group_by: Sequence[str] = ()) -> int:
+    """:func:`block_size_for` from the largest position in ``df`` (one small aggregate)."""
+    top = df.agg(F.max(position)).collect()[0][0]
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if group_by:
+        return block_size_for(0 if top is None else top + 1, 1, overlap)
+    return block_size_for(0 if top is None else top + 1, parallelism, overlap)
+
+
 def block_rows(
     df: DataFrame,
     position: str,
@@ -62,7 +81,7 @@ def rolling_features(
     min_periods: int = 1,
     lags: Sequence[int] = (),
     group_by: Sequence[str] = (),
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = None,
     mean_col: str | None = "rolling_mean",
     std_col: str | None = "rolling_std",
     lag_prefix: str = "lag_",
@@ -72,10 +91,13 @@ def rolling_features(
     The frame is the current row and the ``window - 1`` rows before it in
     ``position`` order.  Null (and non-finite) values are skipped; the mean
     needs ``min_periods`` values, the std at least two.  ``lag_<k>`` is the
-    value ``k`` rows earlier, null at the start.
+    value ``k`` rows earlier, null at the start.  ``block_size`` defaults to
+    :func:`auto_block_size`.
     """
     lags = list(lags)
     overlap = max([window - 1, *lags]) if (mean_col or std_col) else max(lags, default=0)
+    if block_size is None:
+        block_size = auto_block_size(df, position, overlap, group_by)
     blocked = block_rows(df, position, overlap, block_size)
 
     w = Window.partitionBy(*group_by, _BLK).orderBy(position)
@@ -166,7 +188,7 @@ def equal_value_runs(
     id_col: str,
     position: str = "row_id",
     min_length: int = 1000,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Maximal stretches of consecutive rows whose ``value`` is non-null and equal,
     at least ``min_length`` rows long.
@@ -185,6 +207,8 @@ def equal_value_runs(
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
+    if block_size is None:
+        block_size = auto_block_size(df, position, min_length - 1)
     blocked = block_rows(df, position, min_length - 1, block_size)
     w = Window.partitionBy(_BLK).orderBy(position)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

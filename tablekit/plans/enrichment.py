@@ -34,7 +34,7 @@ from tablekit.functions.columns import (
 from tablekit.operators.aggregates import group_stats, stat_columns
 from tablekit.operators.filters import filter_above_mean
 from tablekit.operators.ordering import with_row_position
-from tablekit.operators.rolling import DEFAULT_BLOCK_SIZE, rolling_features
+from tablekit.operators.rolling import rolling_features
 from tablekit.plans.ordered import attach_group_means
 from tablekit.plans.readings_sql import POSITIONED_READINGS
 from tablekit.sources.readings import (
@@ -63,7 +63,7 @@ class EnrichmentOptions:
     zero_std: str = "store_one"
     fill_missing_std: float | None = None
     upper_label: bool = False
-    block_size: int = DEFAULT_BLOCK_SIZE
+    block_size: int | None = None
     summary: str = "stats"  # "stats" (mean, std, min, max of three measures) or "range"
     name: str = field(default="feature_enrichment")
 
@@ -96,16 +96,16 @@ def feature_columns(opts: EnrichmentOptions) -> list[str]:
 def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
     """Enrich the readings feed (repeated deliveries included) with the pipeline's features.
 
-    Positions and trailing features are computed on a narrow projection
-    (id, event time text, value_a) that is de-duplicated inside the range
-    shuffle ordering it: the range shuffle, the checkpoint and the block
-    windows never carry the wide text columns.  The narrow feature table is
-    then joined back on reading_id to the de-duplicated wide rows; the wide
-    side is already hash partitioned on reading_id by its de-duplication, so
-    only the narrow side moves.
+    Positions, trailing features and group means are computed on a narrow
+    projection (id, event time text, label, measures) that is de-duplicated
+    inside the range shuffle ordering it: the range shuffle, the written
+    position table and the block windows never carry the wide text columns.
+    The wide rows are shuffled once, on reading_id, where repeated deliveries
+    are dropped and the narrow feature table is hash-joined to them.
     """
-    readings = distinct_readings(feed)
-    narrow = with_nan_as_null(feed.select("reading_id", "date_str", "value_a"))
+    measures = list(opts.group_mean_measures)
+    narrow_cols = ["reading_id", "date_str", "value_a", "category_a", *[m for m in measures if m != "value_a"]]
+    narrow = with_nan_as_null(feed.select(*narrow_cols))
     positioned = with_row_position(narrow, FEED_ORDER, "row_id", drop_copies=True)
     features = rolling_features(
         positioned,
@@ -115,8 +115,20 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
         block_size=opts.block_size,
         mean_col="_mean",
         std_col="_std",
-    ).drop("date_str", "value_a")
-    rolled = readings.join(features, "reading_id", "inner")
+    )
+    # Group means from the written, de-duplicated narrow table: no second pass
+    # over the wide rows.
+    features = attach_group_means(
+        features.select("reading_id", "category_a", "row_id", "_mean", "_std", *[f"lag_{k}" for k in opts.lags]),
+        "category_a",
+        measures,
+        source=positioned,
+    ).drop("category_a")
+    # Wide rows are hash partitioned on reading_id once: exact copies are dropped
+    # inside that partitioning (a hash aggregate on the whole row needs no
+    # further exchange), and the narrow features are hash-joined to them there.
+    wide = with_nan_as_null(feed).repartition("reading_id").distinct()
+    rolled = wide.join(features.hint("shuffle_hash"), "reading_id", "inner")
     std = F.col("_std")
     if opts.fill_missing_std is not None:
         std = F.coalesce(std, F.lit(float(opts.fill_missing_std)))
@@ -153,8 +165,6 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
         )
     if opts.upper_label:
         out = out.withColumn("category_upper", upper_case("category_a"))
-    measures = list(opts.group_mean_measures)
-    out = attach_group_means(out, "category_a", measures, source=readings)
     return out.select(*feature_columns(opts))
 
 
@@ -216,8 +226,19 @@ def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_filtered_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the standard pipeline; return its filtered rows as written."""
-    return run_feature_pipeline(spark, folder, STANDARD).filtered
+    """Enriched readings that pass the flagged/high/value_b/above-mean filter; writes them.
+
+    Features are computed over the whole feed, but the filter's predicates on
+    stored columns are pushed into the wide scan, so only the kept rows' wide
+    columns are shuffled and joined.  The mean of value_a comes from a
+    narrow de-duplicated projection, taken before filtering.
+    """
+    feed = load_readings(spark, folder)
+    m = distinct_readings(feed, ["value_a"]).agg(F.avg("value_a").alias("_mean"))
+    kept = filter_above_mean(enrich(feed, STANDARD), "value_a", base=None, mean=m)
+    path = output_path(spark, folder, "feature_filtered_readings", "filtered")
+    kept.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def enriched_label_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,7 +206,7 @@ def january_type_plan(spark: SparkSession, folder: str) -> DataFrame:
     quarantine of readings whose values overflow it.  Returns the kept
     readings with their stored values.
     """
-    r = distinct_readings(load_readings(spark, folder), ["date_str", *PLANNED_COLUMNS])
+    r = distinct_readings(load_readings(spark, folder), ["date_str", *PLANNED_COLUMNS]).persist()
     jan = r.where(F.col("date_str").startswith(PLAN_MONTH_PREFIX))
     bounds = {row["column_name"]: row for row in column_bounds(jan, list(PLANNED_COLUMNS)).collect()}
     plan = {
@@ -294,10 +294,12 @@ def type_readings(r: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed readings table and its quarantine; return the typed table."""
-    typed, quarantine = typed_readings(load_readings(spark, folder))
+    distinct = distinct_readings(load_readings(spark, folder)).persist()
+    typed, quarantine = type_readings(distinct)
     base = output_path(spark, folder, "readings_ingest")
     typed.write.mode("overwrite").parquet(f"{base}/readings")
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
+    distinct.unpersist()
     return spark.read.parquet(f"{base}/readings")
 
 

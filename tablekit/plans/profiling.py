@@ -100,13 +100,14 @@ READINGS_PROFILE_SQL = "\nUNION ALL\n".join(
 def readings_approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of every text column estimated with bounded error.
 
-    HyperLogLog++ (1% relative standard error) estimates every column in one
+    HyperLogLog++ with 1.5% relative standard error (precision 13, so the 5%
+    bound is more than four standard errors away) estimates every column in one
     pass; columns with fewer than 100 distinct values are counted exactly by
     the capped distinct pass, whose cost is bounded by that threshold.
     """
     r = load_readings(spark, folder)
     cols = pf.columns_of_type(r, (T.StringType,))
-    est = pf.approx_cardinality(r, cols, rsd=0.01)
+    est = pf.approx_cardinality(r, cols, rsd=0.015)
     small = pf.capped_distinct(r, cols, ENCODING_THRESHOLD)
     return est.join(F.broadcast(small), "column_name").select(
         "column_name",

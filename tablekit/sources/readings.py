@@ -64,17 +64,23 @@ def with_nan_as_null(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_readings(
+    df: DataFrame, columns: Sequence[str] | None = None, by_key: bool = False
+) -> DataFrame:
     """One row per ``reading_id`` with NaN turned into null.
 
-    Repeated deliveries are exact copies, so keeping any one of them is exact.
-    Only the requested columns (plus the key) are read, so the de-duplicating
-    shuffle carries no more bytes than the job needs.
+    Repeated deliveries are exact copies, so dropping rows equal in every
+    selected column is exact; that runs as a hash aggregate on the rows
+    themselves.  ``by_key`` instead keeps one row per ``reading_id`` (a sort
+    aggregate) and leaves the result hash partitioned on ``reading_id``, for
+    plans that join on it next.  Only the requested columns (plus the key) are
+    read, so the de-duplicating shuffle carries no more bytes than needed.
     """
     cols = list(READINGS_COLUMNS if columns is None else columns)
     if KEY not in cols:
         cols = [KEY, *cols]
-    return with_nan_as_null(df.select(*cols)).dropDuplicates([KEY])
+    clean = with_nan_as_null(df.select(*cols))
+    return clean.dropDuplicates([KEY]) if by_key else clean.distinct()
 
 
 def load_readings(spark: SparkSession, folder: str) -> DataFrame:
