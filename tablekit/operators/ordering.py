@@ -81,11 +81,20 @@ def with_row_position(
     local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
 
     if not partition_by:
-        counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-        before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-        out = ranged.join(F.broadcast(offsets), _PART)
-        return out.withColumn(position, F.col("_off") + local).drop(_PART, _MID, "_off")
+        # One count per partition, collected once (bounded by the partition
+        # count) and broadcast as a small table: later jobs reuse it instead of
+        # recounting, and the total row count comes for free.
+        counts = sorted(
+            (r[0], r[1]) for r in ranged.groupBy(_PART).agg(F.count(F.lit(1))).collect()
+        )
+        offsets, total = [], 0
+        for part, n_rows in counts:
+            offsets.append((part, total))
+            total += n_rows
+        table = spark.createDataFrame(offsets, f"{_PART} int, _off long")
+        out = ranged.join(F.broadcast(table), _PART)
+        out = out.withColumn(position, F.col("_off") + local).drop(_PART, _MID, "_off")
+        return out.withMetadata(position, {"tablekit.rows": total})
 
     # One row per (partition, group) present: at most partitions + groups - 1 rows,
     # because each range partition holds a contiguous run of groups.

@@ -47,13 +47,20 @@ def block_size_for(n_rows: int, parallelism: int, overlap: int, largest: int = D
 
 
 def auto_block_size(df: DataFrame, position: str, overlap: int, group_by: Sequence[str] = ()) -> int:
-    """:func:`block_size_for` from the largest position in ``df`` (one small aggregate)."""
-    top = df.agg(F.max(position)).collect()[0][0]
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
+    """:func:`block_size_for` for ``df``.
+
+    The row count is read from the position column's metadata when
+    :func:`tablekit.operators.ordering.with_row_position` recorded it, else
+    from one small aggregate.  Positions restarting per group use full-size
+    blocks.
+    """
     if group_by:
-        return block_size_for(0 if top is None else top + 1, 1, overlap)
-    return block_size_for(0 if top is None else top + 1, parallelism, overlap)
+        return DEFAULT_BLOCK_SIZE
+    rows = df.schema[position].metadata.get("tablekit.rows")
+    if rows is None:
+        top = df.agg(F.max(position)).collect()[0][0]
+        rows = 0 if top is None else top + 1
+    return block_size_for(rows, df.sparkSession.sparkContext.defaultParallelism, overlap)
 
 
 def block_rows(
