@@ -47,13 +47,11 @@ def filter_above_mean(
     """:func:`filter_conjunction` plus ``measure`` strictly above its mean.
 
     The mean is taken over ``base`` (default: ``df`` itself, before any
-    filtering), or given directly as a one-row frame with column ``_mean``.
-    It is joined to every row as a broadcast nested-loop join against a single
-    row: no shuffle of the large side.
+    filtering), or given directly as a one-row, one-column frame.  It enters
+    the filter as a scalar subquery: computed once, then compared with every
+    row as a constant, with no join.
     """
     if mean is None:
         base = df if base is None else base
-        mean = base.agg(mean_of(measure).alias("_mean"))
-    m = mean
-    kept = df.where(flagged_high_level(**predicate_args))
-    return kept.join(F.broadcast(m), F.col(measure) > F.col("_mean"), "left_semi")
+        mean = base.agg(mean_of(measure))
+    return df.where(flagged_high_level(**predicate_args) & (F.col(measure) > mean.scalar()))

@@ -234,8 +234,8 @@ def enriched_filtered_readings(spark: SparkSession, folder: str) -> DataFrame:
     narrow de-duplicated projection, taken before filtering.
     """
     feed = load_readings(spark, folder)
-    m = distinct_readings(feed, ["value_a"]).agg(F.avg("value_a").alias("_mean"))
-    kept = filter_above_mean(enrich(feed, STANDARD), "value_a", base=None, mean=m)
+    m = distinct_readings(feed, ["value_a"]).agg(F.avg("value_a"))
+    kept = filter_above_mean(enrich(feed, STANDARD), "value_a", mean=m)
     path = output_path(spark, folder, "feature_filtered_readings", "filtered")
     kept.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

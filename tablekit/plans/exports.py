@@ -55,9 +55,14 @@ def readings_format_footprint(spark: SparkSession, folder: str) -> DataFrame:
     r = load_readings(spark, folder)
     write_csv(r, f"{base}/csv", CSV_RECORDS_PER_FILE)
     write_parquet(r, f"{base}/parquet")
-    csv_b = stored_bytes(spark, f"{base}/csv").select(F.col("bytes").alias("_csv"))
-    pq_b = stored_bytes(spark, f"{base}/parquet").select(F.col("bytes").alias("_pq"))
-    return csv_b.crossJoin(pq_b).select(
+    sizes = stored_bytes(spark, f"{base}/csv").select(F.lit("csv").alias("f"), "bytes").unionByName(
+        stored_bytes(spark, f"{base}/parquet").select(F.lit("parquet").alias("f"), "bytes")
+    )
+    both = sizes.agg(
+        F.sum(F.when(F.col("f") == "csv", F.col("bytes"))).alias("_csv"),
+        F.sum(F.when(F.col("f") == "parquet", F.col("bytes"))).alias("_pq"),
+    )
+    return both.select(
         (F.col("_csv") / F.lit(float(MB))).alias("csv_size_mb"),
         (F.col("_pq") / F.lit(float(MB))).alias("parquet_size_mb"),
         F.when(F.col("_pq") > 0, F.col("_csv") / F.col("_pq")).alias("compression_ratio"),

@@ -80,3 +80,14 @@ def synthetic_readings(
         F.when(uniform(seed, "is_flagged", row) < 0.5, F.lit("True")).otherwise(F.lit("False")).alias("is_flagged"),
         F.lit(None).cast("string").alias("note"),
     )
+
+
+def synthetic_typed_readings(
+    spark: SparkSession, n_rows: int, seed: int = 42, partitions: int | None = None
+) -> DataFrame:
+    """The same draws in narrow types: 32-bit measures, tinyint/smallint integers,
+    a boolean flag and a zone-free event timestamp."""
+    from tablekit.plans.narrowing import type_readings
+
+    typed, _ = type_readings(synthetic_readings(spark, n_rows, seed, partitions))
+    return typed

@@ -2,9 +2,9 @@
 
 Jobs that must leave a table behind (an enriched feed, a quarantine, a stream's
 progress) write below the shared folder that the cluster names in
-``spark.checkpoint.dir``.  The same folder receives ``DataFrame.checkpoint``
-output, which is how long lineages are cut so that a lost executor only costs
-a re-read of written data.
+``spark.checkpoint.dir``.  Tables written to cut long lineages (such as
+the feed positions) go there too, so that a lost executor only costs a re-read
+of written data.
 
 The folder is read from the session.  Nothing here invents a machine-local
 folder: on a cluster that would be invisible to the executors.
@@ -38,12 +38,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
 def dataset_key(source: str) -> str:
     """A short, stable folder name for one input folder."""
     norm = os.path.normpath(source)
