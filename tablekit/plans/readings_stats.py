@@ -16,6 +16,7 @@ from tablekit.operators.aggregates import (
     count_non_null,
     global_mean,
     keyed_stats,
+    mean,
     stat_columns,
     value_counts,
 )
@@ -36,7 +37,9 @@ def flagged_high_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged, high-level readings with value_b over 30 and value_a above the
     feed-wide mean of value_a (taken before filtering)."""
     r = load_distinct_readings(spark, folder)
-    return filter_above_mean(r, "value_a").select(*READINGS_COLUMNS)
+    # The mean needs only (reading_id, value_a): a narrow de-duplication.
+    m = load_distinct_readings(spark, folder, ["value_a"]).agg(mean("value_a"))
+    return filter_above_mean(r, "value_a", mean=m).select(*READINGS_COLUMNS)
 
 
 FILTER_ABOVE_MEAN_SQL = (

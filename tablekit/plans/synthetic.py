@@ -19,9 +19,13 @@ def synthetic_feature_run(
 ) -> DataFrame:
     """Generate, enrich, summarise per label and filter a seeded synthetic feed.
 
-    Writes the enriched table, the summary and the filtered rows; returns the
-    per-label summary of the run.
+    The generated table is written first (the pipeline reads it three times:
+    to sample range bounds, to order the narrow projection and to join the
+    wide rows), then the enriched table, the summary and the filtered rows.
+    Returns the per-label summary of the run.
     """
     n = int(load_readings(spark, folder).count() * scale)
-    feed = synthetic_readings(spark, n, seed)
-    return run_pipeline_on(feed, output_path(spark, folder, "synthetic_feature_run"), STANDARD).summary
+    base = output_path(spark, folder, "synthetic_feature_run")
+    synthetic_readings(spark, n, seed).write.mode("overwrite").parquet(f"{base}/generated")
+    feed = spark.read.parquet(f"{base}/generated")
+    return run_pipeline_on(feed, base, STANDARD).summary

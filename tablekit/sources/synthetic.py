@@ -12,6 +12,7 @@ lists; quantity 1..99, score 0..999, priority 1..9; a fair-coin flag; event time
 from __future__ import annotations
 
 import math
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,12 @@ STATUSES = ("active", "inactive", "pending")
 
 
 def uniform(seed: int, column: str, row: Column) -> Column:
-    """A uniform draw in [0, 1) from the top 53 bits of xxhash64(seed, column, row)."""
-    h = F.xxhash64(F.lit(seed), F.lit(column), row)
+    """A uniform draw in [0, 1) from the top 53 bits of xxhash64(seed, column, row).
+
+    The column enters as a fixed 32-bit code of its name, so each row hashes
+    three integers.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(zlib.crc32(column.encode("utf-8"))), row)
     return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0**-53)
 
 
