@@ -36,9 +36,19 @@ _PART = "_tk_part"
 _MID = "_tk_mid"
 
 
-def default_partitions(df: DataFrame) -> int:
+# Rows per range partition when the partition count is chosen from the data:
+# positions are taken over narrow projections (tens of bytes per row), so this
+# keeps partitions near 100-200 MB.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def default_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """At least ``spark.sql.shuffle.partitions``, and enough that no range
+    partition holds more than ``rows_per_partition`` rows (one count of the
+    input; for file scans Spark answers it from the files' metadata)."""
     spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    configured = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(configured, -(-df.count() // rows_per_partition))
 
 
 def with_row_position(

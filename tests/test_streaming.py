@@ -82,7 +82,39 @@ def test_hourly_stats_close_hours(spark, feed_dirs, tmp_path):
 
 def test_rolling_stream_matches_single_window(spark, feed_dirs, tmp_path):
     folder, src = feed_dirs
-    got = rs.rolling_features_stream(spark, src, str(tmp_path / "out"), window=50, max_files_per_trigger=2)
+    window, per_batch = 50, 2
+    got = rs.rolling_features_stream(spark, src, str(tmp_path / "out"), window=window, max_files_per_trigger=per_batch)
     n = got.count()
     assert n == got.select("reading_id").distinct().count()
     assert sorted(r.stream_pos for r in got.select("stream_pos").collect()) == list(range(n))
+
+    # Brute force: files arrive in name order, per_batch files per batch; a
+    # reading counts in the first batch that holds it; arrival order inside a
+    # batch is received_at, then reading_id.
+    import glob
+
+    import numpy as np
+    import pandas as pd
+
+    parts = []
+    for i, f in enumerate(sorted(glob.glob(os.path.join(src, "*.parquet")))):
+        t = pq.read_table(f, columns=["reading_id", "received_at", "value_a"]).to_pandas()
+        t["batch"] = i // per_batch
+        parts.append(t)
+    feed = pd.concat(parts).sort_values(["batch", "received_at", "reading_id"])
+    feed = feed.drop_duplicates("reading_id", keep="first").reset_index(drop=True)
+    x = feed["value_a"].where(np.isfinite(feed["value_a"]))
+    feed["mean"] = x.rolling(window, min_periods=1).mean()
+    feed["std"] = x.rolling(window, min_periods=2).std()
+    want = {r.reading_id: (i, r.mean, r.std) for i, r in enumerate(feed.itertuples())}
+    for r in got.collect():
+        pos, m, sd = want[r.reading_id]
+        assert r.stream_pos == pos
+        if pd.isna(m):
+            assert r.rolling_mean is None
+        else:
+            assert abs(r.rolling_mean - m) < 1e-9
+        if pd.isna(sd):
+            assert r.rolling_std is None
+        else:
+            assert abs(r.rolling_std - sd) < 1e-7
