@@ -27,10 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-import uuid
-
 from tablekit.operators.joins import join_checked
-from tablekit.workspace import shared_root
+from tablekit.workspace import scratch_path
 
 _PART = "_tk_part"
 _MID = "_tk_mid"
@@ -58,6 +56,7 @@ def with_row_position(
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
     drop_copies: bool = False,
+    table_path: str | None = None,
 ) -> DataFrame:
     """Add ``position``: 0..n-1 in ``order_by`` order (within ``partition_by`` groups).
 
@@ -68,6 +67,10 @@ def with_row_position(
     ``drop_copies`` drops exact copies (rows equal in every column).  Copies
     meet in the same range partition, so this costs no shuffle beyond the
     range exchange; use it when rows with equal keys are exact copies.
+
+    ``table_path`` is where the position table is written (overwritten on each
+    call); jobs pass a folder of their own so storage stays bounded.  Without
+    it a fresh scratch folder is used and removed when the process exits.
     """
     spark = df.sparkSession
     keys = [*partition_by, *order_by]
@@ -82,9 +85,8 @@ def with_row_position(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    # A new folder per call: concurrent jobs never share one.
-    cut = f"{shared_root(spark)}/tablekit-positions/{uuid.uuid4().hex}"
-    ranged.write.parquet(cut)
+    cut = table_path or scratch_path(spark, "positions")
+    ranged.write.mode("overwrite").parquet(cut)
     ranged = spark.read.parquet(cut)
     # Place inside the partition: monotonically_increasing_id is
     # (partition index << 33) + record number in the partition.

@@ -93,7 +93,7 @@ def feature_columns(opts: EnrichmentOptions) -> list[str]:
     return cols
 
 
-def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
+def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str | None = None) -> DataFrame:
     """Enrich the readings feed (repeated deliveries included) with the pipeline's features.
 
     Positions, trailing features and group means are computed on a narrow
@@ -102,11 +102,12 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
     position table and the block windows never carry the wide text columns.
     The wide rows are shuffled once, on reading_id, where repeated deliveries
     are dropped and the narrow feature table is hash-joined to them.
+    ``work_path`` receives the position table (a scratch folder when omitted).
     """
     measures = list(opts.group_mean_measures)
     narrow_cols = ["reading_id", "date_str", "value_a", "category_a", *[m for m in measures if m != "value_a"]]
     narrow = with_nan_as_null(feed.select(*narrow_cols))
-    positioned = with_row_position(narrow, FEED_ORDER, "row_id", drop_copies=True)
+    positioned = with_row_position(narrow, FEED_ORDER, "row_id", drop_copies=True, table_path=work_path)
     features = rolling_features(
         positioned,
         "value_a",
@@ -206,7 +207,7 @@ def run_pipeline_on(feed: DataFrame, base: str, opts: EnrichmentOptions = STANDA
         f"{base}/summary",
         f"{base}/filtered",
     )
-    enrich(feed, opts).write.mode("overwrite").parquet(enriched_path)
+    enrich(feed, opts, f"{base}/positions").write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     label_summary(enriched, opts.summary).write.mode("overwrite").parquet(summary_path)
     filter_above_mean(enriched, "value_a").write.mode("overwrite").parquet(filtered_path)
@@ -235,8 +236,9 @@ def enriched_filtered_readings(spark: SparkSession, folder: str) -> DataFrame:
     """
     feed = load_readings(spark, folder)
     m = distinct_readings(feed, ["value_a"]).agg(F.avg("value_a"))
-    kept = filter_above_mean(enrich(feed, STANDARD), "value_a", mean=m)
-    path = output_path(spark, folder, "feature_filtered_readings", "filtered")
+    base = output_path(spark, folder, "feature_filtered_readings")
+    kept = filter_above_mean(enrich(feed, STANDARD, f"{base}/positions"), "value_a", mean=m)
+    path = f"{base}/filtered"
     kept.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

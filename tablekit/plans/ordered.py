@@ -23,6 +23,7 @@ from tablekit.sources.readings import (
     load_readings,
     with_nan_as_null,
 )
+from tablekit.workspace import output_path
 
 WINDOW = 1000
 RUN_MIN_LENGTH = 1000
@@ -37,7 +38,8 @@ def positioned_readings(spark: SparkSession, folder: str, columns=("value_a",))
     one shuffle both de-duplicates and orders.
     """
     r = with_nan_as_null(load_readings(spark, folder).select("reading_id", "date_str", *columns))
-    return with_row_position(r, FEED_ORDER, "row_id", drop_copies=True)
+    table = output_path(spark, folder, "feed_positions", "-".join(["id", *columns]))
+    return with_row_position(r, FEED_ORDER, "row_id", drop_copies=True, table_path=table)
 
 
 def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +185,14 @@ def source_trailing_zscore(spark: SparkSession, folder: str) -> DataFrame:
     r = with_nan_as_null(
         load_readings(spark, folder).select("reading_id", "source_id", "date_str", "value_a")
     ).where(F.col("source_id").isNotNull())
-    p = with_row_position(r, FEED_ORDER, "src_pos", partition_by=["source_id"], drop_copies=True)
+    p = with_row_position(
+        r,
+        FEED_ORDER,
+        "src_pos",
+        partition_by=["source_id"],
+        drop_copies=True,
+        table_path=output_path(spark, folder, "source_rolling_zscore", "positions"),
+    )
     rolled = rolling_features(p, "value_a", position="src_pos", window=WINDOW, group_by=["source_id"])
     return rolled.select(
         "reading_id",

@@ -217,7 +217,9 @@ def rolling_features_stream(
         else:
             tail = spark.createDataFrame([], "reading_id long, received_at timestamp_ntz, value_a double, stream_pos long")
         start = tail.agg(F.coalesce(F.max("stream_pos") + 1, F.lit(0))).collect()[0][0]
-        fresh = with_row_position(batch.select(*cols), ["received_at", "reading_id"], "_pos")
+        fresh = with_row_position(
+            batch.select(*cols), ["received_at", "reading_id"], "_pos", table_path=f"{out}/positions"
+        )
         fresh = fresh.select(*cols, (F.col("_pos") + F.lit(start)).alias("stream_pos"))
         both = tail.select(*cols, "stream_pos").unionByName(fresh)
         rolled = rolling_features(both, "value_a", position="stream_pos", window=window)

@@ -12,9 +12,11 @@ folder: on a cluster that would be invisible to the executors.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,29 @@ def dataset_key(source: str) -> str:
 def output_path(spark: SparkSession, source: str, *parts: str) -> str:
     """Folder for a job's output: ``<shared root>/tablekit/<input key>/<parts>``."""
     return "/".join([shared_root(spark), "tablekit", dataset_key(source), *parts])
+
+
+_SCRATCH: list[tuple[SparkSession, str]] = []
+
+
+def scratch_path(spark: SparkSession, kind: str) -> str:
+    """A new folder below the shared root for intermediate tables of this run.
+
+    Folders handed out here are removed when the Python process exits (while
+    the session is still up); nothing else is ever removed.
+    """
+    path = f"{shared_root(spark)}/tablekit-scratch/{kind}/{uuid.uuid4().hex}"
+    _SCRATCH.append((spark, path))
+    return path
+
+
+@atexit.register
+def _remove_scratch() -> None:
+    while _SCRATCH:
+        spark, path = _SCRATCH.pop()
+        try:
+            jvm = spark.sparkContext._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        except Exception:  # the session may already be stopped at exit
+            pass
