@@ -1,7 +1,6 @@
 """Profiles, type plans and narrowing against DuckDB reference SQL, plus edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablekit.operators.narrowing import (
     ColumnProfile,

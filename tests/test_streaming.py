@@ -4,7 +4,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tablekit.plans import narrowing as nw
 from tablekit.plans import readings_stats as st
