@@ -150,46 +150,57 @@ OPTIMIZE_SCHEMA_SQL = (
 )
 
 
-def column_footprint(spark: SparkSession, folder: str) -> DataFrame:
-    """Logical size, type and share of the total per column at stored types, largest 20 first."""
-    r = load_readings(spark, folder)
-    profiles = profile_columns(r, THRESHOLD)
+def footprint_report(df: DataFrame, top: int = TOP_COLUMNS, threshold: int = THRESHOLD) -> DataFrame:
+    """Logical size (MB), stored type and share of the total per column, largest
+    ``top`` first; shares are taken over all columns before the cut."""
+    spark = df.sparkSession
+    profiles = profile_columns(df, threshold)
     sizes = [(p.name, logical_bytes(p, p.data_type), p.data_type) for p in profiles]
-    df = spark.createDataFrame(sizes, "column_name string, bytes long, data_type string")
+    frame = spark.createDataFrame(sizes, "column_name string, bytes long, data_type string")
     total = sum(b for _, b, _ in sizes)
     pct = F.bround(F.col("bytes") * F.lit(100.0) / F.lit(float(total)), 2) if total else F.lit(0.0)
     return (
-        df.select(
+        frame.select(
             "column_name",
             (F.col("bytes") / F.lit(float(MB))).alias("size_mb"),
             "data_type",
             pct.alias("pct_of_total"),
         )
         .orderBy(F.desc("size_mb"), F.asc("column_name"))
-        .limit(TOP_COLUMNS)
+        .limit(top)
     )
 
 
+def column_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Logical size, type and share of the total per column at stored types, largest 20 first."""
+    return footprint_report(load_readings(spark, folder))
+
+
 COLUMN_FOOTPRINT_SQL = f"""WITH s AS (SELECT column_name, from_type AS data_type, bytes_before AS b FROM ({OPTIMIZE_SCHEMA_SQL}))
 SELECT column_name, b / 1e6 AS size_mb, data_type,
   round_even(100.0 * b / (SELECT sum(b) FROM s), 2)::DOUBLE AS pct_of_total
 FROM s ORDER BY size_mb DESC, column_name LIMIT {TOP_COLUMNS}"""
 
 
-def savings_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Logical MB now, after narrowing (threshold 100), the saving and its percentage."""
-    r = load_readings(spark, folder)
-    rows = type_plan_rows(profile_columns(r, THRESHOLD), NarrowingSteps(threshold=THRESHOLD))
+def savings_report(df: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """One row: logical MB now, after narrowing, the saving and its percentage
+    (0 for an empty table)."""
+    rows = type_plan_rows(profile_columns(df, threshold), NarrowingSteps(threshold=threshold))
     before = sum(b for *_, b, _ in rows) / MB
     after = sum(a for *_, a in rows) / MB
     saved = before - after
     pct = 100.0 * saved / before if before else 0.0
-    return spark.createDataFrame(
+    return df.sparkSession.createDataFrame(
         [(before, after, saved, pct)],
         "current_mb double, estimated_mb double, savings_mb double, savings_percent double",
     )
 
 
+def savings_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Logical MB now, after narrowing (threshold 100), the saving and its percentage."""
+    return savings_report(load_readings(spark, folder))
+
+
 ESTIMATE_SAVINGS_SQL = f"""WITH t AS (SELECT sum(bytes_before) / 1e6 AS cur, sum(bytes_after) / 1e6 AS est FROM ({OPTIMIZE_SCHEMA_SQL}))
 SELECT cur AS current_mb, est AS estimated_mb, cur - est AS savings_mb,
   CASE WHEN cur = 0 THEN 0.0 ELSE 100.0 * (cur - est) / cur END AS savings_percent FROM t"""

@@ -86,3 +86,18 @@ def test_logical_bytes_and_empty_table(spark):
     rows = type_plan_rows(profile_columns(empty))
     assert [r[2] for r in rows] == ["bigint", "float", "category"]
     assert all(r[3] == 0 and r[4] == 0 for r in rows)
+
+
+def test_footprint_keeps_top_twenty_with_shares_of_all(spark):
+    cols = ", ".join(f"c{i:02d} long" for i in range(25))
+    df = spark.createDataFrame([tuple(range(25))] * 4, cols)
+    rows = nw.footprint_report(df).collect()
+    assert len(rows) == 20
+    assert all(r.pct_of_total == 4.0 for r in rows)  # 1/25 of the total each
+    assert [r.column_name for r in rows] == [f"c{i:02d}" for i in range(20)]
+
+
+def test_savings_of_empty_table_is_zero(spark):
+    empty = spark.createDataFrame([], "q long, x double, s string")
+    r = nw.savings_report(empty).collect()[0]
+    assert (r.current_mb, r.estimated_mb, r.savings_mb, r.savings_percent) == (0.0, 0.0, 0.0, 0.0)
