@@ -19,6 +19,10 @@ are avoided here:
   running quantity - the index of the latest change of value - detects frames
   whose values are all equal; their standard deviation is exactly 0 and their
   mean exactly the value.
+* Differencing running totals loses precision where they dwarf a frame's own
+  spread (an extreme value earlier in the block).  Such rows are flagged from
+  the totals themselves; the fast results are written once and only blocks
+  holding flagged rows are recomputed with exact sliding-frame aggregates.
 
 With ``group_by`` the frames never cross groups; the position must then count
 from 0 inside each group, and a hot group is still split into many blocks.
@@ -32,9 +36,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import finite_or_null
+from tablekit.operators.joins import join_checked
+from tablekit.workspace import scratch_path
 
 DEFAULT_BLOCK_SIZE = 65_536
 
+# Relative precision lost per unit of running-total magnitude, over the
+# tolerated relative error of a result (about 1e-13 / 1e-9).
+_LOSS = 1e-4
+
 _BLK = "_tk_blk"
 _OWN = "_tk_own"
 
@@ -92,6 +102,7 @@ def rolling_features(
     mean_col: str | None = "rolling_mean",
     std_col: str | None = "rolling_std",
     lag_prefix: str = "lag_",
+    work_path: str | None = None,
 ) -> DataFrame:
     """Add the trailing ``window``-row mean and sample std of ``value`` and its lags.
 
@@ -99,7 +110,9 @@ def rolling_features(
     ``position`` order.  Null (and non-finite) values are skipped; the mean
     needs ``min_periods`` values, the std at least two.  ``lag_<k>`` is the
     value ``k`` rows earlier, null at the start.  ``block_size`` defaults to
-    :func:`auto_block_size`.
+    :func:`auto_block_size`.  The statistics are written once to ``work_path``
+    (a scratch folder when omitted) before blocks needing exact recomputation
+    are redone.
     """
     lags = list(lags)
     overlap = max([window - 1, *lags]) if (mean_col or std_col) else max(lags, default=0)
@@ -160,22 +173,65 @@ def rolling_features(
     # frame's first non-null value.
     equal = F.col("_tk_m") <= F.col("_tk_cn0") + F.lit(1)
     centre = F.coalesce(F.col("_tk_c"), F.lit(0.0))
+    nd = n.cast("double")
+    m2 = F.greatest(q - F.try_divide(p * p, nd), F.lit(0.0))
     results = {}
     if mean_col:
         results[mean_col] = F.when(
             n >= F.lit(max(1, min_periods)),
-            F.when(equal, F.col("_tk_last")).otherwise(centre + p / n),
+            F.when(equal, F.col("_tk_last")).otherwise(centre + F.try_divide(p, nd)),
         )
     if std_col:
-        var = F.greatest(q - p * p / n, F.lit(0.0)) / (n - F.lit(1))
         results[std_col] = F.when(
-            n >= F.lit(max(2, min_periods)), F.when(equal, F.lit(0.0)).otherwise(F.sqrt(var))
+            n >= F.lit(max(2, min_periods)),
+            F.when(equal, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(m2, nd - F.lit(1.0)))),
         )
-    out = out.withColumns(results)
-    return out.drop(
-        _BLK, _OWN, "_tk_c", "_tk_x", "_tk_cn", "_tk_cs", "_tk_cq", "_tk_last", "_tk_prev",
-        "_tk_m", "_tk_cn0", "_tk_cs0", "_tk_cq0",
+    # Precision guard: differencing running totals loses the digits by which
+    # the totals exceed the frame's own spread (after an extreme value in the
+    # block).  Rows where that loss could pass about 1e-9 relative are flagged.
+    totals = F.abs(F.col("_tk_cq")) + F.abs(F.col("_tk_cq0"))
+    sums = F.abs(F.col("_tk_cs")) + F.abs(F.col("_tk_cs0"))
+    scale = F.sqrt(F.try_divide(m2, nd)) + F.abs(centre + F.try_divide(p, nd))
+    risky = F.coalesce(
+        (n >= F.lit(2))
+        & ~equal
+        & ((totals * F.lit(_LOSS) > m2) | (F.try_divide(sums, nd) * F.lit(_LOSS) > scale)),
+        F.lit(False),
     )
+    keep = list(dict.fromkeys([*group_by, *df.columns, *lag_cols, *results]))
+    fast = out.withColumns(results).select(_BLK, risky.alias("_tk_risky"), *keep)
+
+    # Write the fast results once, then recompute only blocks holding flagged
+    # rows with exact sliding-frame aggregates; other blocks are kept as written.
+    spark = df.sparkSession
+    path = work_path or scratch_path(spark, "rolling")
+    fast.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    flagged_blocks = stored.where(F.col("_tk_risky")).select(*group_by, _BLK).distinct()
+    good = join_checked(stored, flagged_blocks, [*group_by, _BLK], "left_anti")
+    frame = w.rowsBetween(-(window - 1), Window.currentRow)
+    redo = join_checked(blocked, flagged_blocks, [*group_by, _BLK], "left_semi").withColumn("_tk_x", x)
+    redo = redo.withColumns(
+        {
+            **lag_cols,
+            "_tk_en": F.count("_tk_x").over(frame),
+            "_tk_em": F.avg("_tk_x").over(frame),
+            "_tk_es": F.stddev_samp("_tk_x").over(frame),
+            "_tk_lo": F.min("_tk_x").over(frame),
+            "_tk_hi": F.max("_tk_x").over(frame),
+        }
+    ).where(F.col(_OWN))
+    en, same = F.col("_tk_en"), F.col("_tk_lo") == F.col("_tk_hi")
+    exact = {}
+    if mean_col:
+        exact[mean_col] = F.when(
+            en >= F.lit(max(1, min_periods)), F.when(same, F.col("_tk_lo")).otherwise(F.col("_tk_em"))
+        )
+    if std_col:
+        exact[std_col] = F.when(
+            en >= F.lit(max(2, min_periods)), F.when(same, F.lit(0.0)).otherwise(F.col("_tk_es"))
+        )
+    return good.select(*keep).unionByName(redo.withColumns(exact).select(*keep))
 
 
 def zscore(value: str, mean_col: str, std_col: str, zero_std_divisor: float | None = 1.0):

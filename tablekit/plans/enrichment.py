@@ -3,9 +3,10 @@
 ``enrich`` adds, to every distinct reading in feed order: its position, the
 scalar features (quadratic, piecewise scale, cap, status flag), the trailing
 1,000-reading mean, std and z-score of value_a, per-label group means and the
-lag features.  The plan has one de-duplicating shuffle, one range shuffle
-(checkpointed to fix positions), one block-window shuffle and a small
-aggregate joined back; no step funnels the table through one task.
+lag features.  The plan has one range shuffle of a narrow projection (written
+as a table to fix positions), one block-window shuffle, one shuffle of the
+wide rows on reading_id and small aggregates joined back; no step funnels the
+table through one task.
 
 :func:`run_feature_pipeline` writes the enriched table, then derives the label
 summary and the filtered rows from the written table, so the windows run once
@@ -102,12 +103,15 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str |
     position table and the block windows never carry the wide text columns.
     The wide rows are shuffled once, on reading_id, where repeated deliveries
     are dropped and the narrow feature table is hash-joined to them.
-    ``work_path`` receives the position table (a scratch folder when omitted).
+    ``work_path`` receives the intermediate tables (scratch folders when omitted).
     """
     measures = list(opts.group_mean_measures)
     narrow_cols = ["reading_id", "date_str", "value_a", "category_a", *[m for m in measures if m != "value_a"]]
     narrow = with_nan_as_null(feed.select(*narrow_cols))
-    positioned = with_row_position(narrow, FEED_ORDER, "row_id", drop_copies=True, table_path=work_path)
+    positioned = with_row_position(
+        narrow, FEED_ORDER, "row_id", drop_copies=True,
+        table_path=None if work_path is None else f"{work_path}/positions",
+    )
     features = rolling_features(
         positioned,
         "value_a",
@@ -116,6 +120,7 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str |
         block_size=opts.block_size,
         mean_col="_mean",
         std_col="_std",
+        work_path=None if work_path is None else f"{work_path}/rolling",
     )
     # Group means from the written, de-duplicated narrow table: no second pass
     # over the wide rows.
@@ -207,7 +212,7 @@ def run_pipeline_on(feed: DataFrame, base: str, opts: EnrichmentOptions = STANDA
         f"{base}/summary",
         f"{base}/filtered",
     )
-    enrich(feed, opts, f"{base}/positions").write.mode("overwrite").parquet(enriched_path)
+    enrich(feed, opts, f"{base}/work").write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     label_summary(enriched, opts.summary).write.mode("overwrite").parquet(summary_path)
     filter_above_mean(enriched, "value_a").write.mode("overwrite").parquet(filtered_path)
@@ -237,7 +242,7 @@ def enriched_filtered_readings(spark: SparkSession, folder: str) -> DataFrame:
     feed = load_readings(spark, folder)
     m = distinct_readings(feed, ["value_a"]).agg(F.avg("value_a"))
     base = output_path(spark, folder, "feature_filtered_readings")
-    kept = filter_above_mean(enrich(feed, STANDARD, f"{base}/positions"), "value_a", mean=m)
+    kept = filter_above_mean(enrich(feed, STANDARD, f"{base}/work"), "value_a", mean=m)
     path = f"{base}/filtered"
     kept.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

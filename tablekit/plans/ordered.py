@@ -64,24 +64,31 @@ TIMESTAMP_SEQUENCE_SQL = (
 )
 
 
+def _work(spark: SparkSession, folder: str, job: str) -> str:
+    return output_path(spark, folder, job, "rolling")
+
+
 def _rolling(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling_features(positioned_readings(spark, folder), "value_a", window=WINDOW)
+    return rolling_features(
+        positioned_readings(spark, folder), "value_a", window=WINDOW,
+        work_path=_work(spark, folder, "rolling_zscore"),
+    )
 
 
 def trailing_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of value_a over each reading and the 999 before it."""
     p = positioned_readings(spark, folder)
-    return rolling_features(p, "value_a", window=WINDOW, std_col=None).select(
-        "reading_id", "rolling_mean"
-    )
+    return rolling_features(
+        p, "value_a", window=WINDOW, std_col=None, work_path=_work(spark, folder, "rolling_mean")
+    ).select("reading_id", "rolling_mean")
 
 
 def trailing_std(spark: SparkSession, folder: str) -> DataFrame:
     """Sample std of value_a over each reading and the 999 before it."""
     p = positioned_readings(spark, folder)
-    return rolling_features(p, "value_a", window=WINDOW, mean_col=None).select(
-        "reading_id", "rolling_std"
-    )
+    return rolling_features(
+        p, "value_a", window=WINDOW, mean_col=None, work_path=_work(spark, folder, "rolling_std")
+    ).select("reading_id", "rolling_std")
 
 
 def trailing_zscore(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +200,10 @@ def source_trailing_zscore(spark: SparkSession, folder: str) -> DataFrame:
         drop_copies=True,
         table_path=output_path(spark, folder, "source_rolling_zscore", "positions"),
     )
-    rolled = rolling_features(p, "value_a", position="src_pos", window=WINDOW, group_by=["source_id"])
+    rolled = rolling_features(
+        p, "value_a", position="src_pos", window=WINDOW, group_by=["source_id"],
+        work_path=_work(spark, folder, "source_rolling_zscore"),
+    )
     return rolled.select(
         "reading_id",
         "source_id",

@@ -222,7 +222,9 @@ def rolling_features_stream(
         )
         fresh = fresh.select(*cols, (F.col("_pos") + F.lit(start)).alias("stream_pos"))
         both = tail.select(*cols, "stream_pos").unionByName(fresh)
-        rolled = rolling_features(both, "value_a", position="stream_pos", window=window)
+        rolled = rolling_features(
+            both, "value_a", position="stream_pos", window=window, work_path=f"{out}/rolling"
+        )
         result = rolled.where(F.col("stream_pos") >= start).select(
             "reading_id",
             "stream_pos",
