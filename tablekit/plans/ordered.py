@@ -30,7 +30,9 @@ RUN_MIN_LENGTH = 1000
 SEQUENCE_START = "2020-01-01 00:00:00"
 
 
-def positioned_readings(spark: SparkSession, folder: str, columns=("value_a",)) -> DataFrame:
+def positioned_readings(
+    spark: SparkSession, folder: str, columns=("value_a",), job: str = "feed_positions"
+) -> DataFrame:
     """Distinct readings with ``row_id``, their 0-based place in feed order.
 
     Repeated deliveries are exact copies with the same (date_str, reading_id),
@@ -38,13 +40,13 @@ def positioned_readings(spark: SparkSession, folder: str, columns=("value_a",))
     one shuffle both de-duplicates and orders.
     """
     r = with_nan_as_null(load_readings(spark, folder).select("reading_id", "date_str", *columns))
-    table = output_path(spark, folder, "feed_positions", "-".join(["id", *columns]))
+    table = output_path(spark, folder, job, "positions")
     return with_row_position(r, FEED_ORDER, "row_id", drop_copies=True, table_path=table)
 
 
 def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
     """reading_id and its 0-based place in feed order."""
-    return positioned_readings(spark, folder, ()).select("reading_id", "row_id")
+    return positioned_readings(spark, folder, (), "row_position").select("reading_id", "row_id")
 
 
 ROW_POSITION_SQL = POSITIONED_READINGS + "SELECT reading_id, row_id FROM p"
@@ -52,7 +54,7 @@ ROW_POSITION_SQL = POSITIONED_READINGS + "SELECT reading_id, row_id FROM p"
 
 def sequence_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """A synthetic timestamp per reading: a fixed start plus one second per feed place."""
-    p = feed_positions(spark, folder)
+    p = positioned_readings(spark, folder, (), "timestamp_sequence")
     return p.select(
         "reading_id", "row_id", timestamp_sequence("row_id", SEQUENCE_START, 1).alias("seq_time")
     )
@@ -70,14 +72,14 @@ def _work(spark: SparkSession, folder: str, job: str) -> str:
 
 def _rolling(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_features(
-        positioned_readings(spark, folder), "value_a", window=WINDOW,
+        positioned_readings(spark, folder, job="rolling_zscore"), "value_a", window=WINDOW,
         work_path=_work(spark, folder, "rolling_zscore"),
     )
 
 
 def trailing_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of value_a over each reading and the 999 before it."""
-    p = positioned_readings(spark, folder)
+    p = positioned_readings(spark, folder, job="rolling_mean")
     return rolling_features(
         p, "value_a", window=WINDOW, std_col=None, work_path=_work(spark, folder, "rolling_mean")
     ).select("reading_id", "rolling_mean")
@@ -85,7 +87,7 @@ def trailing_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_std(spark: SparkSession, folder: str) -> DataFrame:
     """Sample std of value_a over each reading and the 999 before it."""
-    p = positioned_readings(spark, folder)
+    p = positioned_readings(spark, folder, job="rolling_std")
     return rolling_features(
         p, "value_a", window=WINDOW, mean_col=None, work_path=_work(spark, folder, "rolling_std")
     ).select("reading_id", "rolling_std")
@@ -133,14 +135,14 @@ FROM (SELECT reading_id, value_a, {_ROLLING_SQL_COLUMNS}
 )
 
 
-def _lagged(spark: SparkSession, folder: str, lags) -> DataFrame:
-    p = positioned_readings(spark, folder)
+def _lagged(spark: SparkSession, folder: str, lags, job: str) -> DataFrame:
+    p = positioned_readings(spark, folder, job=job)
     return rolling_features(p, "value_a", lags=lags, mean_col=None, std_col=None)
 
 
 def previous_values(spark: SparkSession, folder: str) -> DataFrame:
     """value_a one and two readings earlier in feed order."""
-    return _lagged(spark, folder, (1, 2)).select("reading_id", "lag_1", "lag_2")
+    return _lagged(spark, folder, (1, 2), "lag_values").select("reading_id", "lag_1", "lag_2")
 
 
 LAG_VALUES_SQL = (
@@ -152,7 +154,7 @@ LAG_VALUES_SQL = (
 
 def value_changes(spark: SparkSession, folder: str) -> DataFrame:
     """value_a minus the previous reading's value_a."""
-    return _lagged(spark, folder, (1,)).select(
+    return _lagged(spark, folder, (1,), "diff_values").select(
         "reading_id", (F.col("value_a") - F.col("lag_1")).alias("diff_1")
     )
 
@@ -165,7 +167,7 @@ DIFF_VALUES_SQL = (
 
 def relative_changes(spark: SparkSession, folder: str) -> DataFrame:
     """value_a / previous value_a - 1, with signed infinity for a zero divisor."""
-    return _lagged(spark, folder, (1,)).select(
+    return _lagged(spark, folder, (1,), "pct_change").select(
         "reading_id", percent_change("value_a", "lag_1").alias("pct_change")
     )
 
@@ -224,7 +226,7 @@ FROM (SELECT reading_id, source_id, value_a, {_ROLLING_SQL_COLUMNS}
 
 def stuck_value_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of at least 1,000 consecutive readings with one unchanged value_a."""
-    p = positioned_readings(spark, folder)
+    p = positioned_readings(spark, folder, job="stuck_value_runs")
     runs = equal_value_runs(p, "value_a", "reading_id", "row_id", RUN_MIN_LENGTH)
     return runs.select(
         "first_reading_id", "last_reading_id", F.col("n_rows").alias("n_readings"), "value_a"
