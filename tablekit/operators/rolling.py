@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import finite_or_null
-from tablekit.operators.joins import join_checked
+from tablekit.operators.joins import DEFAULT_BROADCAST_ROWS
 from tablekit.workspace import scratch_path
 
 DEFAULT_BLOCK_SIZE = 65_536
@@ -207,10 +207,15 @@ def rolling_features(
     path = work_path or scratch_path(spark, "rolling")
     fast.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    flagged_blocks = stored.where(F.col("_tk_risky")).select(*group_by, _BLK).distinct()
-    good = join_checked(stored, flagged_blocks, [*group_by, _BLK], "left_anti")
+    flagged_blocks = stored.where(F.col("_tk_risky")).select(*group_by, _BLK).distinct().persist()
+    n_flagged = flagged_blocks.count()
+    if n_flagged == 0:
+        return stored.select(*keep)
+    # One row per flagged block: broadcast while that list is small.
+    small = F.broadcast(flagged_blocks) if n_flagged <= DEFAULT_BROADCAST_ROWS else flagged_blocks
+    good = stored.join(small, [*group_by, _BLK], "left_anti")
     frame = w.rowsBetween(-(window - 1), Window.currentRow)
-    redo = join_checked(blocked, flagged_blocks, [*group_by, _BLK], "left_semi").withColumn("_tk_x", x)
+    redo = blocked.join(small, [*group_by, _BLK], "left_semi").withColumn("_tk_x", x)
     redo = redo.withColumns(
         {
             **lag_cols,
