@@ -41,3 +41,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, scale, job, sql, ordered):
     folder = request.getfixturevalue(scale)
     assert_same(job(spark, folder), duckdb_result(folder, sql), ordered=ordered)
+
+
+def test_timestamp_text_ignores_session_time_zone(spark, mid_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in feat.arrival_text(spark, mid_dir).collect())
+        # A zone with daylight-saving gaps inside the data's months.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = sorted(tuple(r) for r in feat.arrival_text(spark, mid_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
