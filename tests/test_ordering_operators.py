@@ -100,3 +100,32 @@ def test_runs_across_block_edges(spark):
         runs = equal_value_runs(df, "x", "id", "row_id", min_length=3, block_size=block)
         got = sorted(tuple(r) for r in runs.collect())
         assert got == [(101, 107, 7, 5.0), (108, 110, 3, 2.0), (114, 117, 4, 3.0)], block
+
+
+def test_positions_drop_exact_copies(spark):
+    # Made-up feed: two exact copies (one with NaN), and a null value.
+    nan = float("nan")
+    rows = [
+        ("2024-01-01 00:00:02", 5, 1.0),
+        ("2024-01-01 00:00:01", 9, nan),
+        ("2024-01-01 00:00:01", 9, nan),
+        ("2024-01-01 00:00:01", 3, None),
+        ("2024-01-01 00:00:02", 5, 1.0),
+        ("2024-01-01 00:00:00", 7, 2.0),
+    ]
+    df = spark.createDataFrame(rows, "date_str string, reading_id long, x double")
+    got = with_row_position(df, ["date_str", "reading_id"], drop_copies=True, num_partitions=3)
+    order = [r.reading_id for r in got.orderBy("row_id").collect()]
+    assert order == [7, 3, 9, 5]
+    assert sorted(r.row_id for r in got.collect()) == [0, 1, 2, 3]
+
+
+def test_size_checked_join_beyond_bound(spark):
+    from tablekit.operators.joins import join_checked
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 7).withColumnRenamed("id", "k").withColumn("hit", F.lit(1))
+    for bound in (0, 10_000):  # shuffled, then broadcast
+        got = join_checked(big, small, "k", "left", max_rows=bound)
+        assert got.count() == 1000
+        assert got.where(F.col("hit").isNotNull()).count() == len(range(0, 1000, 7))
