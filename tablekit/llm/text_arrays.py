@@ -16,6 +16,8 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2_000_000
 """Text handled at once; a single longer document forms its own chunk."""
+CHUNK_ROWS = 2_000
+"""Documents handled at once."""
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -71,14 +73,14 @@ def texts_of(column: pa.Array) -> Texts:
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Texts]]:
-    """(first row, end row, texts) for runs of rows with about ``limit`` bytes."""
+    """(first row, end row, texts) for runs of rows with about ``limit`` bytes at most."""
     if not len(column):
         return
     whole = texts_of(column)
     row = 0
     while row < len(whole):
         end = int(np.searchsorted(whole.offsets, whole.offsets[row] + limit, side="right")) - 1
-        end = min(max(end, row + 1), len(whole))
+        end = min(max(end, row + 1), row + CHUNK_ROWS, len(whole))
         at = whole.offsets[row : end + 1]
         yield row, end, Texts(whole.data[at[0] : at[-1]], at - at[0])
         row = end
