@@ -65,7 +65,8 @@ class Words:
 
 
 def texts_of(column: pa.Array) -> Texts:
-    column = column.cast(pa.large_string()).fill_null("")
+    kind = pa.large_binary() if pa.types.is_binary(column.type) else pa.large_string()
+    column = column.cast(kind).fill_null(b"" if pa.types.is_binary(column.type) else "")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
