@@ -191,3 +191,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = score_documents(docs, train_line_model(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", "predicted")
+
+
+def keep_good_documents(docs: DataFrame, model: LineModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``KEEP_SCORE`` or more, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column(batch.schema.get_field_index("text"))
+            scores = [model.document_scores(lines_of(texts)) for _, _, texts in chunks(text)]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= KEEP_SCORE))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -131,3 +131,33 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
 def passages_to_remove(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated passages of the documents table."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with every passage cut out that a document of smaller doc_id holds as well.
+
+    All rows and columns stay; only text changes, and a text that consists of such passages
+    becomes empty.
+    """
+    cuts = repeated_passages(docs, least_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    names = docs.columns
+    inner = docs.select(F.struct(*names).alias("row"), F.col("doc_id").alias("key"))
+    joined = inner.join(cuts.withColumnRenamed("doc_id", "key"), "key", "left")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, cuts in zip(batch.column("text"), batch.column("cuts").to_pylist()):
+                raw, at, kept = text.as_py().encode(), 0, []
+                for start, end in sorted((c["start"], c["end"]) for c in cuts):
+                    kept.append(raw[at:start])
+                    at = end
+                texts.append(b"".join([*kept, raw[at:]]).decode())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
+
+    kind = inner.schema["row"].dataType.simpleString()
+    changed = joined.where("cuts is not null").select("row", F.col("row.text").alias("text"), "cuts")
+    changed = changed.mapInArrow(run, f"row {kind}, text string")
+    same = joined.where("cuts is null").select("row", F.col("row.text").alias("text"))
+    both = same.union(changed)
+    return both.select(*[F.col("text") if n == "text" else F.col("row")[n].alias(n) for n in names])

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from tablekit.llm.text_arrays import Texts, hash_spans, lower_ascii, words_of
+from tablekit.llm.text_arrays import Texts, Words, hash_spans, lower_ascii, words_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
@@ -77,9 +77,9 @@ class WordEncoder:
         self._count = np.insert(self._count, place, count)
 
     @staticmethod
-    def _parts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _parts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words, cut further between letters and punctuation, so that fewer differ:
-        starts, ends, n + 1 offsets of the documents in them, hashes without case."""
+        starts, ends, hashes without case."""
         words = words_of(texts, lower=False)
         data = texts.data
         letter, mark = _LETTER[data], _MARK[data]
@@ -91,11 +91,21 @@ class WordEncoder:
         for at in np.flatnonzero(data == ord("<")):  # may open a special token, where case counts
             word = np.searchsorted(words.start, at, side="right") - 1
             plain[words.start[word] : words.end[word]] = data[words.start[word] : words.end[word]]
-        return start, end, np.searchsorted(start, texts.offsets), hash_spans(plain, start, end)
+        return start, end, hash_spans(plain, start, end)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """(all ids in order, n + 1 offsets of the documents in them)."""
-        start, end, first, hashes = self._parts(texts)
+        ids, start, after = self._encode(texts)
+        return ids, after[np.searchsorted(start, texts.offsets)]
+
+    def encode_words(self, texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids in order, offsets of the words in them and their end)."""
+        ids, start, after = self._encode(texts)
+        return ids, after[np.searchsorted(start, np.append(words.start, len(texts.data)))]
+
+    def _encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts of the parts of words, offsets of the parts in the ids)."""
+        start, end, hashes = self._parts(texts)
         if len(self._known) > CACHED_WORDS:
             self._clear()
         place = np.searchsorted(self._known, hashes)
@@ -108,7 +118,7 @@ class WordEncoder:
         count = self._count[place]
         after = np.concatenate([[0], np.cumsum(count)])
         ids = self._pool[np.repeat(self._start[place] - after[:-1], count) + np.arange(after[-1])]
-        return ids, after[first]
+        return ids, start, after
 
 
 @lru_cache(maxsize=2)
