@@ -5,10 +5,12 @@ Documents with equal shingle sets collapse into one class first, so copies cost
 aggregate. A class gets a SuperMinHash signature: every shingle visits the signature's
 slots in its own random order, its rank in that order being the whole part of the value
 it leaves there, and stops once no slot can improve. Classes that agree on a whole band
-meet in a bucket. A bucket is never compared all with all: a few pivots are compared with
-its members of other groups, links are confirmed on the full sets and joined into groups,
-and the bucket is closed as soon as its members form one group or every pair across
-groups has been compared, so no link between members of a bucket is lost.
+meet in a bucket.
+
+A bucket is never compared all with all. Its most central member is compared with the
+others, which joins most groups of copies at once. Classes left outside the main group of
+their neighbourhood are then compared with all of it, block by block, inside tasks that
+return the links and not the pairs. So no link between members of a bucket is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from tablekit.workspace import scratch_path
 BANDS, ROWS = 32, 5
 """At similarity 0.8 two classes miss each other in all bands about once in 300,000."""
 
+BLOCK_SHINGLES = 1_000_000
+"""Shingles of a neighbourhood that one task holds at once, about."""
+
 _PIECE = 32_768
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -154,10 +159,8 @@ def near_duplicate_groups(
     members = signed_up.dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")
     )
-    shared = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.min_by("id", F.xxhash64("id")).alias("hub")
-    )
-    members = stored(members.join(shared.where("size > 1"), "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(shared, "bucket"), "buckets")
     links = _confirmed_links(texts, members, similarity_percent, shingle_words, stored)
     groups = connected_components(links)
 
@@ -173,51 +176,71 @@ def near_duplicate_groups(
 
 
 def _confirmed_links(texts, members, similarity_percent, shingle_words, stored) -> DataFrame:
-    """Links (a, b) that join every group which all pairs inside the buckets would join.
-
-    First one hub per bucket meets the other members. While a bucket holds members of
-    several groups, more pivots meet the members of other groups: 16 on average, then
-    256 and so on, up to all of them. Pivots are chosen by a hash of the id, so buckets
-    with the same members choose the same ones and share the comparisons.
-    """
+    """Links (a, b) that join every group which all pairs inside the buckets would join."""
     sets = stored(
         texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
         .mapInArrow(_full_sets(shingle_words), "doc_id long, members array<long>"),
         "sets",
+    ).select(F.col("doc_id").alias("id"), "members")
+
+    # A text close to many others shares many full buckets.
+    weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    hubs = members.join(weight, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("top"))
+    pairs = members.join(hubs, "bucket").where("id <> top.id").select("id", F.col("top.id").alias("hub")).distinct()
+    pairs = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("members").alias("others")), "hub")
+    both = F.size(F.array_intersect("members", "others"))
+    near = both * 100 >= (F.size("members") + F.size("others") - both) * similarity_percent
+    pairs = stored(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b"), near.alias("linked")), "hub-pairs")
+    links = pairs.where("linked").select("a", "b")
+
+    # A neighbourhood is what the compared pairs hold together, linked or not.
+    groups = connected_components(links).withColumnRenamed("component", "found")
+    around = connected_components(pairs.select("a", "b")).withColumnRenamed("component", "area")
+    placed = around.join(groups, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found")
+    placed = placed.join(sets.select("id", F.size("members").alias("n")), "id")
+    by_group = placed.groupBy("area", "group").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
+    areas = by_group.groupBy("area").agg(
+        F.sum("texts").alias("texts"),
+        F.max(F.struct("texts", "group")).alias("main"),
+        F.expr(f"sum(n) div {BLOCK_SHINGLES} + 1").alias("blocks"),
     )
-    left = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("a_set"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("b_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        close = F.least("n", "m") * 100 >= F.greatest("n", "m") * similarity_percent
-        pairs = pairs.where(close).select(F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
-        found = pairs.join(left, "a").join(right, "b").withColumn("both", shared)
-        union = F.size("a_set") + F.size("b_set") - F.col("both")
-        return stored(found.where(F.col("both") * 100 >= union * similarity_percent).select("a", "b"), "links")
-
-    hubs = members.where("id = hub").select("bucket", F.col("id").alias("p"), F.col("n").alias("m"))
-    links = confirmed(members.where("id <> hub").join(hubs, "bucket"))
-    # A member's place in its bucket, about 0 to size, by a hash of its id.
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("size")
-    members = members.where("size > 2").withColumn("place", place)
-    low, high = 0, 16
-    while True:
-        groups = connected_components(links).withColumnRenamed("component", "found")
-        grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("found", "id")).drop("found")
-        mixed = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        grouped = stored(grouped.join(mixed.where("x <> y").select("bucket"), "bucket", "left_semi"), "open-buckets")
-        largest = grouped.agg(F.max("size")).first()[0]
-        if largest is None or largest <= low:
-            return links
-        pivots = grouped.where(F.col("place").between(low, high)).select(
-            "bucket", F.col("id").alias("p"), F.col("n").alias("m"), F.col("component").alias("other")
-        )
-        links = links.union(
-            confirmed(grouped.where(F.col("place") >= low).join(pivots, "bucket").where("component <> other"))
-        )
-        low, high = high, high * 16
+    areas = areas.where("texts > 2 and texts > main.texts").select("area", "main", "blocks")
+    open_areas = placed.join(areas, "area").select("id", "area", "group", "main", "blocks")
+    open_areas = stored(open_areas.join(sets, "id"), "open-areas")
+    own, every = F.expr("pmod(xxhash64(id), blocks)"), F.expr("explode(sequence(0L, blocks - 1))")
+    whole = open_areas.withColumn("x", own).withColumn("y", every).select("area", "x", "y", "id", "group", "members")
+    outside = open_areas.where("group <> main.group").withColumn("y", own).withColumn("x", every)
+    outside = outside.select("area", "x", "y", "id", "group", "members")
+    keys = ["area", "x", "y"]
+    more = outside.groupBy(keys).cogroup(whole.groupBy(keys)).applyInArrow(_block_links(similarity_percent), "a long, b long")
+    return stored(links.union(more), "links")
+
+
+def _block_links(similarity_percent: int):
+    def run(outside: pa.Table, whole: pa.Table) -> pa.Table:
+        """Links between the two blocks, one for each outside text and group at most."""
+        found = []
+        if outside.num_rows and whole.num_rows:
+            sets = whole["members"].combine_chunks()
+            size = sets.value_lengths().to_numpy()
+            values = sets.flatten().to_numpy()
+            order = np.argsort(values, kind="stable")
+            holder, values = np.repeat(np.arange(len(size)), size)[order], values[order]
+            ids, group = whole["id"].to_numpy(), whole["group"].to_numpy()
+            for own, its_group, members in zip(outside["id"].to_numpy(), outside["group"].to_numpy(), outside["members"]):
+                mine = members.values.to_numpy()
+                low, high = np.searchsorted(values, mine, "left"), np.searchsorted(values, mine, "right")
+                count = high - low
+                at = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                both = np.bincount(holder[at], minlength=len(size))
+                near = np.flatnonzero((100 * both >= similarity_percent * (len(mine) + size - both)) & (group != its_group))
+                _, one = np.unique(group[near], return_index=True)
+                found.append(np.stack([np.full(len(one), own), ids[near[one]]]))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    return run
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
