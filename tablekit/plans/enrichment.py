@@ -94,7 +94,7 @@ def feature_columns(opts: EnrichmentOptions) -> list[str]:
     return cols
 
 
-def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str | None = None) -> DataFrame:
+def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD) -> DataFrame:
     """Enrich the readings feed (repeated deliveries included) with the pipeline's features.
 
     Positions, trailing features and group means are computed on a narrow
@@ -102,15 +102,14 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str |
     inside the range shuffle ordering it: the range shuffle, the written
     position table and the block windows never carry the wide text columns.
     The wide rows are shuffled once, on reading_id, where repeated deliveries
-    are dropped and the narrow feature table is hash-joined to them.
-    ``work_path`` receives the intermediate tables (scratch folders when omitted).
+    are dropped and the narrow feature table is joined to them.
+    Intermediate tables go to new scratch folders, so runs never disturb each other.
     """
     measures = list(opts.group_mean_measures)
     narrow_cols = ["reading_id", "date_str", "value_a", "category_a", *[m for m in measures if m != "value_a"]]
     narrow = with_nan_as_null(feed.select(*narrow_cols))
     positioned = with_row_position(
-        narrow, FEED_ORDER, "row_id", drop_copies=True,
-        table_path=None if work_path is None else f"{work_path}/positions",
+        narrow, FEED_ORDER, "row_id", drop_copies=True
     )
     features = rolling_features(
         positioned,
@@ -120,7 +119,6 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str |
         block_size=opts.block_size,
         mean_col="_mean",
         std_col="_std",
-        work_path=None if work_path is None else f"{work_path}/rolling",
     )
     # Group means from the written, de-duplicated narrow table: no second pass
     # over the wide rows.
@@ -132,9 +130,9 @@ def enrich(feed: DataFrame, opts: EnrichmentOptions = STANDARD, work_path: str |
     ).drop("category_a")
     # Wide rows are hash partitioned on reading_id once: exact copies are dropped
     # inside that partitioning (a hash aggregate on the whole row needs no
-    # further exchange), and the narrow features are hash-joined to them there.
+    # further exchange), and the narrow features are joined to them there.
     wide = with_nan_as_null(feed).repartition("reading_id").distinct()
-    rolled = wide.join(features.hint("shuffle_hash"), "reading_id", "inner")
+    rolled = wide.join(features, "reading_id", "inner")
     std = F.col("_std")
     if opts.fill_missing_std is not None:
         std = F.coalesce(std, F.lit(float(opts.fill_missing_std)))
@@ -212,7 +210,7 @@ def run_pipeline_on(feed: DataFrame, base: str, opts: EnrichmentOptions = STANDA
         f"{base}/summary",
         f"{base}/filtered",
     )
-    enrich(feed, opts, f"{base}/work").write.mode("overwrite").parquet(enriched_path)
+    enrich(feed, opts).write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     label_summary(enriched, opts.summary).write.mode("overwrite").parquet(summary_path)
     filter_above_mean(enriched, "value_a").write.mode("overwrite").parquet(filtered_path)
@@ -242,7 +240,7 @@ def enriched_filtered_readings(spark: SparkSession, folder: str) -> DataFrame:
     feed = load_readings(spark, folder)
     m = distinct_readings(feed, ["value_a"]).agg(F.avg("value_a"))
     base = output_path(spark, folder, "feature_filtered_readings")
-    kept = filter_above_mean(enrich(feed, STANDARD, f"{base}/work"), "value_a", mean=m)
+    kept = filter_above_mean(enrich(feed, STANDARD), "value_a", mean=m)
     path = f"{base}/filtered"
     kept.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

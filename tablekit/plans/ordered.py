@@ -23,7 +23,6 @@ from tablekit.sources.readings import (
     load_readings,
     with_nan_as_null,
 )
-from tablekit.workspace import output_path
 
 WINDOW = 1000
 RUN_MIN_LENGTH = 1000
@@ -31,7 +30,7 @@ SEQUENCE_START = "2020-01-01 00:00:00"
 
 
 def positioned_readings(
-    spark: SparkSession, folder: str, columns=("value_a",), job: str = "feed_positions"
+    spark: SparkSession, folder: str, columns=("value_a",)
 ) -> DataFrame:
     """Distinct readings with ``row_id``, their 0-based place in feed order.
 
@@ -40,13 +39,12 @@ def positioned_readings(
     one shuffle both de-duplicates and orders.
     """
     r = with_nan_as_null(load_readings(spark, folder).select("reading_id", "date_str", *columns))
-    table = output_path(spark, folder, job, "positions")
-    return with_row_position(r, FEED_ORDER, "row_id", drop_copies=True, table_path=table)
+    return with_row_position(r, FEED_ORDER, "row_id", drop_copies=True)
 
 
 def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
     """reading_id and its 0-based place in feed order."""
-    return positioned_readings(spark, folder, (), "row_position").select("reading_id", "row_id")
+    return positioned_readings(spark, folder, ()).select("reading_id", "row_id")
 
 
 ROW_POSITION_SQL = POSITIONED_READINGS + "SELECT reading_id, row_id FROM p"
@@ -54,7 +52,7 @@ ROW_POSITION_SQL = POSITIONED_READINGS + "SELECT reading_id, row_id FROM p"
 
 def sequence_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """A synthetic timestamp per reading: a fixed start plus one second per feed place."""
-    p = positioned_readings(spark, folder, (), "timestamp_sequence")
+    p = positioned_readings(spark, folder, ())
     return p.select(
         "reading_id", "row_id", timestamp_sequence("row_id", SEQUENCE_START, 1).alias("seq_time")
     )
@@ -66,30 +64,23 @@ TIMESTAMP_SEQUENCE_SQL = (
 )
 
 
-def _work(spark: SparkSession, folder: str, job: str) -> str:
-    return output_path(spark, folder, job, "rolling")
-
-
 def _rolling(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling_features(
-        positioned_readings(spark, folder, job="rolling_zscore"), "value_a", window=WINDOW,
-        work_path=_work(spark, folder, "rolling_zscore"),
-    )
+    return rolling_features(positioned_readings(spark, folder), "value_a", window=WINDOW)
 
 
 def trailing_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of value_a over each reading and the 999 before it."""
-    p = positioned_readings(spark, folder, job="rolling_mean")
+    p = positioned_readings(spark, folder)
     return rolling_features(
-        p, "value_a", window=WINDOW, std_col=None, work_path=_work(spark, folder, "rolling_mean")
+        p, "value_a", window=WINDOW, std_col=None
     ).select("reading_id", "rolling_mean")
 
 
 def trailing_std(spark: SparkSession, folder: str) -> DataFrame:
     """Sample std of value_a over each reading and the 999 before it."""
-    p = positioned_readings(spark, folder, job="rolling_std")
+    p = positioned_readings(spark, folder)
     return rolling_features(
-        p, "value_a", window=WINDOW, mean_col=None, work_path=_work(spark, folder, "rolling_std")
+        p, "value_a", window=WINDOW, mean_col=None
     ).select("reading_id", "rolling_std")
 
 
@@ -135,14 +126,14 @@ FROM (SELECT reading_id, value_a, {_ROLLING_SQL_COLUMNS}
 )
 
 
-def _lagged(spark: SparkSession, folder: str, lags, job: str) -> DataFrame:
-    p = positioned_readings(spark, folder, job=job)
+def _lagged(spark: SparkSession, folder: str, lags) -> DataFrame:
+    p = positioned_readings(spark, folder)
     return rolling_features(p, "value_a", lags=lags, mean_col=None, std_col=None)
 
 
 def previous_values(spark: SparkSession, folder: str) -> DataFrame:
     """value_a one and two readings earlier in feed order."""
-    return _lagged(spark, folder, (1, 2), "lag_values").select("reading_id", "lag_1", "lag_2")
+    return _lagged(spark, folder, (1, 2)).select("reading_id", "lag_1", "lag_2")
 
 
 LAG_VALUES_SQL = (
@@ -154,7 +145,7 @@ LAG_VALUES_SQL = (
 
 def value_changes(spark: SparkSession, folder: str) -> DataFrame:
     """value_a minus the previous reading's value_a."""
-    return _lagged(spark, folder, (1,), "diff_values").select(
+    return _lagged(spark, folder, (1,)).select(
         "reading_id", (F.col("value_a") - F.col("lag_1")).alias("diff_1")
     )
 
@@ -167,7 +158,7 @@ DIFF_VALUES_SQL = (
 
 def relative_changes(spark: SparkSession, folder: str) -> DataFrame:
     """value_a / previous value_a - 1, with signed infinity for a zero divisor."""
-    return _lagged(spark, folder, (1,), "pct_change").select(
+    return _lagged(spark, folder, (1,)).select(
         "reading_id", percent_change("value_a", "lag_1").alias("pct_change")
     )
 
@@ -200,11 +191,9 @@ def source_trailing_zscore(spark: SparkSession, folder: str) -> DataFrame:
         "src_pos",
         partition_by=["source_id"],
         drop_copies=True,
-        table_path=output_path(spark, folder, "source_rolling_zscore", "positions"),
     )
     rolled = rolling_features(
         p, "value_a", position="src_pos", window=WINDOW, group_by=["source_id"],
-        work_path=_work(spark, folder, "source_rolling_zscore"),
     )
     return rolled.select(
         "reading_id",
@@ -226,7 +215,7 @@ FROM (SELECT reading_id, source_id, value_a, {_ROLLING_SQL_COLUMNS}
 
 def stuck_value_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of at least 1,000 consecutive readings with one unchanged value_a."""
-    p = positioned_readings(spark, folder, job="stuck_value_runs")
+    p = positioned_readings(spark, folder)
     runs = equal_value_runs(p, "value_a", "reading_id", "row_id", RUN_MIN_LENGTH)
     return runs.select(
         "first_reading_id", "last_reading_id", F.col("n_rows").alias("n_readings"), "value_a"

@@ -111,7 +111,8 @@ def flagged_readings_stream(
     Rows go to a Parquet folder through the file sink; its commit log keeps a
     replayed batch from emitting rows twice.  Returns the rows emitted so far.
     """
-    kept = filter_conjunction(distinct_stream(readings_stream(spark, source, max_files_per_trigger)))
+    # Copies are equal in every column, so filtering first keeps the state to the kept rows.
+    kept = distinct_stream(filter_conjunction(readings_stream(spark, source, max_files_per_trigger)))
     _run(
         kept.select(*READINGS_COLUMNS)
         .writeStream.format("parquet")
