@@ -183,6 +183,8 @@ def read_training_order(spark: SparkSession, shards: TokenShards, first_slot: in
                     names=["slot", "shard", "sequence_id", "ids"],
                 )
 
+    if not shards.sequences:
+        return spark.createDataFrame([], "slot long, shard long, sequence_id long, ids binary")
     files = spark.read.format("binaryFile").load(shards.path).where(F.col("shard") >= first_slot // shards.shard_sequences)
     files = files.select(F.col("shard").cast("long"), "content")
     return files.mapInArrow(run, "slot long, shard long, sequence_id long, ids binary")

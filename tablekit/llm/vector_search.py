@@ -65,7 +65,7 @@ class ImpactIndex:
                     if low < high:
                         score[self.order[d, low:high]] += query[d] * self.level[d, low:high]
                 head[d], tail[d] = max(head[d], a), min(tail[d], b)
-                left += weight[d] * max(min(least, reach[d]), STEP / 2)
+                left += weight[d] * (min(least, reach[d]) + STEP / 2)  # half a step for rounding
             if n > k:
                 floor = np.partition(score, n - k)[n - k]
                 possible = np.flatnonzero((score >= floor - 2 * left - 1) & (score > -np.inf))
