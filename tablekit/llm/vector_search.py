@@ -59,8 +59,10 @@ class ImpactIndex:
             left = 0.0  # how far the unread postings can still move a score
             for d in active:
                 least = 0.0 if last else impact / weight[d]
-                a = n if last else int(np.searchsorted(-self.level[d], -least, side="right"))
-                b = n if last else max(a, int(np.searchsorted(-self.level[d], least, side="left")))
+                a = b = int(tail[d])  # at last, all that lies between
+                if not last:
+                    a = int(np.searchsorted(-self.level[d], -least, side="right"))
+                    b = max(a, int(np.searchsorted(-self.level[d], least, side="left")))
                 for low, high in ((head[d], a), (b, tail[d])):
                     if low < high:
                         score[self.order[d, low:high]] += query[d] * self.level[d, low:high]
