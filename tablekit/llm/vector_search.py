@@ -41,6 +41,7 @@ class ImpactIndex:
         levels = (vectors // STEP * STEP + STEP / 2).T
         self.order = np.argsort(-levels, axis=1, kind="stable")
         self.level = np.take_along_axis(levels, self.order, axis=1)
+        self._rising = -self.level  # for binary search
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the k best vectors, exactly; equal scores go to the smaller id."""
@@ -53,7 +54,7 @@ class ImpactIndex:
         head, tail = np.zeros(dims, np.int64), np.full(dims, n)
         impact = float((weight * reach).max(initial=0))
         possible = np.flatnonzero(score > -np.inf)
-        while len(active) and len(possible) > max(4 * k, n // 200):
+        while len(active) and len(possible) > max(4 * k, n // 8):
             impact /= 4
             last = impact < STEP
             left = 0.0  # how far the unread postings can still move a score
@@ -61,8 +62,8 @@ class ImpactIndex:
                 least = 0.0 if last else impact / weight[d]
                 a = b = int(tail[d])  # at last, all that lies between
                 if not last:
-                    a = int(np.searchsorted(-self.level[d], -least, side="right"))
-                    b = max(a, int(np.searchsorted(-self.level[d], least, side="left")))
+                    a = int(np.searchsorted(self._rising[d], -least, side="right"))
+                    b = max(a, int(np.searchsorted(self._rising[d], least, side="left")))
                 for low, high in ((head[d], a), (b, tail[d])):
                     if low < high:
                         score[self.order[d, low:high]] += query[d] * self.level[d, low:high]
