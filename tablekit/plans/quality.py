@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.joins import join_checked
 from tablekit.plans.readings_sql import DISTINCT_READINGS
-from tablekit.sources.readings import load_distinct_readings
-from tablekit.sources.tables import SOURCES, read_table
+from tablekit.sources.readings import load_distinct_readings, load_readings
+from tablekit.sources.tables import GAP_LIMITS, SOURCES, read_table
 
 
 def readings_outside_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,85 @@ FROM r JOIN sources s ON r.source_id = s.source_id
 WHERE CAST(date_str AS TIMESTAMP) < installed_at
    OR (retired_at IS NOT NULL AND CAST(date_str AS TIMESTAMP) > retired_at)"""
 )
+
+
+def silent_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring readings of a source further apart than its data owner tolerates.
+
+    The tolerated silence is the source's sampling interval times the owner's multiple;
+    sources without one are not checked. Neighbours are found within each source and day, and
+    across days from each day's first and last reading, so a busy source spreads over many tasks.
+    """
+    limits = read_table(spark, folder, GAP_LIMITS).where("gap_multiple is not null").join(
+        read_table(spark, folder, SOURCES), "source_id"
+    )
+    limits = limits.select("source_id", F.expr("cast(sampling_seconds as long) * gap_multiple").alias("limit_seconds"))
+    r = join_checked(load_distinct_readings(spark, folder, ["source_id", "date_str"]), limits, "source_id", "inner")
+    r = r.select(
+        "source_id", "limit_seconds", F.substring("date_str", 1, 10).alias("day"), F.struct("date_str", "reading_id").alias("at")
+    )
+    within = Window.partitionBy("source_id", "day").orderBy("at")
+    pairs = r.select("source_id", "limit_seconds", F.lag("at").over(within).alias("before"), "at")
+    days = r.groupBy("source_id", "limit_seconds", "day").agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("source_id").orderBy("day"))
+    pairs = pairs.union(days.select("source_id", "limit_seconds", earlier, "at")).where("before is not null")
+    found = pairs.select(
+        "source_id",
+        F.col("before.reading_id").alias("previous_reading_id"),
+        F.col("at.reading_id").alias("next_reading_id"),
+        F.col("before.date_str").cast("timestamp_ntz").alias("gap_start"),
+        F.col("at.date_str").cast("timestamp_ntz").alias("gap_end"),
+        "limit_seconds",
+    ).withColumn("gap_seconds", F.expr("timestampdiff(SECOND, gap_start, gap_end)"))
+    return found.where("gap_seconds > limit_seconds").select(
+        "source_id", "previous_reading_id", "next_reading_id", "gap_start", "gap_end", "gap_seconds", "limit_seconds"
+    )
+
+
+SILENT_STRETCHES_SQL = (
+    DISTINCT_READINGS
+    + """, g AS (SELECT r.source_id, reading_id, CAST(date_str AS TIMESTAMP) AS t,
+    sampling_seconds::BIGINT * gap_multiple AS limit_seconds
+  FROM r JOIN sources USING (source_id) JOIN gap_limits USING (source_id) WHERE gap_multiple IS NOT NULL),
+n AS (SELECT source_id, lag(reading_id) OVER w AS previous_reading_id, reading_id AS next_reading_id,
+    lag(t) OVER w AS gap_start, t AS gap_end, limit_seconds
+  FROM g WINDOW w AS (PARTITION BY source_id ORDER BY t, reading_id))
+SELECT source_id, previous_reading_id, next_reading_id, gap_start, gap_end,
+  date_diff('second', gap_start, gap_end) AS gap_seconds, limit_seconds
+FROM n WHERE date_diff('second', gap_start, gap_end) > limit_seconds"""
+)
+
+_MEASURES = ("value_a", "value_b", "value_c", "value_d", "value_e")
+
+
+def float_narrowing_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """How much precision each measure would lose as a 32-bit float, over all stored finite values."""
+    r = load_readings(spark, folder)
+    sums = []
+    for name in _MEASURES:
+        value = F.col(name)
+        finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+        narrow = value.cast("float").cast("double")
+        kept = finite & (F.abs(narrow) != float("inf"))
+        error = F.abs(value - narrow)
+        relative = F.when(value == 0, 0.0).otherwise(error / F.abs(F.nullif(value, F.lit(0.0))))
+        sums.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(F.when(finite, 1)).alias("n_values"),
+                F.count(F.when(finite & (narrow != value), 1)).alias("n_changed"),
+                F.count(F.when(finite & ~kept, 1)).alias("n_overflow"),
+                F.max(F.when(kept, error)).alias("max_abs_error"),
+                F.max(F.when(kept, relative)).alias("max_rel_error"),
+            )
+        )
+    return r.agg(F.array(*sums).alias("columns")).select(F.inline("columns"))
+
+
+FLOAT_NARROWING_LOSS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS n_values, count(*) FILTER (f <> v) AS n_changed,
+  count(*) FILTER (isinf(f)) AS n_overflow, max(abs(v - f)) FILTER (NOT isinf(f)) AS max_abs_error,
+  max(CASE WHEN v = 0 THEN 0 ELSE abs(v - f) / abs(v) END) FILTER (NOT isinf(f)) AS max_rel_error
+FROM (SELECT {name} AS v, {name}::FLOAT::DOUBLE AS f FROM readings WHERE isfinite({name}))"""
+    for name in _MEASURES
+)

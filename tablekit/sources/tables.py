@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "readings"
 SOURCES = "sources"
+GAP_LIMITS = "gap_limits"
 UPLOADS = "uploads"
 UPLOAD_HINTS = "upload_hints"
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "sources", "uploads", "upload_hints")
+TABLES = ("readings", "sources", "gap_limits", "uploads", "upload_hints")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -8,6 +8,8 @@ from compare import assert_same, duckdb_result
 
 CASES = [
     (qa.readings_outside_service, qa.RETIRED_SOURCE_READINGS_SQL),
+    (qa.silent_stretches, qa.SILENT_STRETCHES_SQL),
+    (qa.float_narrowing_loss, qa.FLOAT_NARROWING_LOSS_SQL),
 ]
 
 
