@@ -112,7 +112,8 @@ def flagged_readings_stream(
     replayed batch from emitting rows twice.  Returns the rows emitted so far.
     """
     # Copies are equal in every column, so filtering first keeps the state to the kept rows.
-    kept = distinct_stream(filter_conjunction(readings_stream(spark, source, max_files_per_trigger)))
+    clean = with_nan_as_null(readings_stream(spark, source, max_files_per_trigger))
+    kept = distinct_stream(filter_conjunction(clean))
     _run(
         kept.select(*READINGS_COLUMNS)
         .writeStream.format("parquet")
