@@ -5,16 +5,15 @@ aggregate for counts, bounds and lengths (one partial row per task), and an
 unpivot to ``(column, value)`` pairs for exact distinct counts, whose partial
 aggregation collapses repeated values map-side.
 
-:func:`capped_distinct` answers "fewer than N distinct values?" exactly at a
-cost bounded by N: every partition sends at most N values per column, because
-a partition that alone holds N distinct values already settles the answer.
+:func:`capped_distinct` answers "fewer than N distinct values?" exactly: an
+estimate rules out columns with far more values, and only the others have
+their distinct values counted and listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,71 +93,31 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01)
     return one.select(F.inline(rows))
 
 
-def _capped_sets(columns: list[str], cap: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, set] = {c: set() for c in columns}
-        full: dict[str, bool] = {c: False for c in columns}
-        for pdf in batches:
-            for c in columns:
-                if full[c]:
-                    continue
-                s = seen[c]
-                for v in pd.unique(pdf[c].dropna()):
-                    s.add(v)
-                    if len(s) >= cap:
-                        full[c] = True
-                        break
-        names, values, saturated = [], [], []
-        for c in columns:
-            if full[c]:
-                names.append(c)
-                values.append(None)
-                saturated.append(True)
-            else:
-                for v in seen[c]:
-                    names.append(c)
-                    values.append(v)
-                    saturated.append(False)
-        if names:
-            yield pd.DataFrame(
-                {
-                    "column_name": pd.Series(names, dtype=object),
-                    "value": pd.Series(values, dtype=object),
-                    "saturated": pd.Series(saturated, dtype=bool),
-                }
-            )
-
-    return run
-
-
 def capped_distinct(df: DataFrame, columns: Sequence[str], cap: int) -> DataFrame:
     """Exact distinct values of text columns that have fewer than ``cap`` of them.
 
     Returns (``column_name``, ``n_distinct``, ``values``): ``n_distinct`` is exact
     when below ``cap`` and null when the column has ``cap`` or more distinct
     values; ``values`` lists the distinct non-null values in ascending byte
-    order (null when saturated).  Each task keeps at most ``cap`` values per
-    column, so the shuffle and the memory are bounded by ``cap`` whatever the
-    data size.
+    order (null for such columns).  Columns estimated at ten times ``cap`` or more
+    are settled by the estimate, whose error is a few percent; long free text
+    is then never shuffled.
     """
-    cols = list(columns)
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    local = text.mapInPandas(
-        _capped_sets(cols, cap), "column_name string, value string, saturated boolean"
-    )
-    merged = local.groupBy("column_name").agg(
-        F.max("saturated").alias("_sat"),
-        F.array_sort(F.collect_set("value")).alias("_values"),
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(merged, "column_name", "left").select(
-        "column_name",
-        F.coalesce("_sat", F.lit(False)).alias("_sat"),
-        F.coalesce("_values", F.array().cast("array<string>")).alias("_values"),
-    )
-    full = F.col("_sat") | (F.size("_values") >= F.lit(cap))
-    return out.select(
+    spark = df.sparkSession
+    estimates = {r["column_name"]: r["n_distinct_est"] for r in approx_cardinality(df, columns, 0.05).collect()}
+    few = [c for c in columns if estimates[c] < 10 * cap]
+    names = spark.createDataFrame([(c, c in few) for c in columns], "column_name string, _few boolean")
+    if not few:
+        return names.selectExpr("column_name", "cast(null as long) n_distinct", "cast(null as array<string>) `values`")
+    pairs = _unpivot(df, few, {"value": lambda c: F.col(c).cast("string")}).where(F.col("value").isNotNull()).distinct()
+    sizes = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") < cap).select("column_name")
+    listed = pairs.join(small, "column_name", "left_semi").groupBy("column_name")
+    listed = listed.agg(F.array_sort(F.collect_list("value")).alias("_values"))
+    found = names.join(sizes, "column_name", "left").join(listed, "column_name", "left")
+    below = F.col("_few") & (F.coalesce("_n", F.lit(0)) < cap)
+    return found.select(
         "column_name",
-        F.when(~full, F.size("_values").cast("long")).alias("n_distinct"),
-        F.when(~full, F.col("_values")).alias("values"),
+        F.when(below, F.coalesce("_n", F.lit(0)).cast("long")).alias("n_distinct"),
+        F.when(below, F.coalesce("_values", F.array().cast("array<string>"))).alias("values"),
     )

@@ -31,7 +31,7 @@ from tablekit.sources.readings import (
     distinct_readings,
     load_readings,
 )
-from tablekit.workspace import output_path
+from tablekit.workspace import output_path, scratch_path
 
 THRESHOLD = 100
 TOP_COLUMNS = 20
@@ -71,15 +71,14 @@ def text_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     writes the readings with those columns replaced by their codes."""
     r = load_readings(spark, folder)
     text_cols = [f.name for f in r.schema.fields if isinstance(f.dataType, T.StringType)]
-    small = capped_distinct(r, text_cols, THRESHOLD).where(F.col("n_distinct").isNotNull()).persist()
+    small = capped_distinct(r, text_cols, THRESHOLD).where(F.col("n_distinct").isNotNull())
     dictionaries = {row["column_name"]: row["values"] for row in small.collect()}
     plan = {c: CATEGORY for c in dictionaries}
     apply_type_plan(r, plan, dictionaries).write.mode("overwrite").parquet(
         output_path(spark, folder, "dictionary_encode", "readings")
     )
-    return small.select("column_name", F.posexplode("values").alias("code", "value")).select(
-        "column_name", "value", F.col("code").cast("int").alias("code")
-    )
+    rows = [(c, value, code) for c, values in dictionaries.items() for code, value in enumerate(values)]
+    return spark.createDataFrame(rows, "column_name string, value string, code int")
 
 
 DICTIONARY_ENCODE_SQL = "\nUNION ALL\n".join(
@@ -150,11 +149,11 @@ OPTIMIZE_SCHEMA_SQL = (
 )
 
 
-def footprint_report(df: DataFrame, top: int = TOP_COLUMNS, threshold: int = THRESHOLD) -> DataFrame:
+def footprint_report(df: DataFrame, top: int = TOP_COLUMNS) -> DataFrame:
     """Logical size (MB), stored type and share of the total per column, largest
     ``top`` first; shares are taken over all columns before the cut."""
     spark = df.sparkSession
-    profiles = profile_columns(df, threshold)
+    profiles = profile_columns(df, threshold=None)
     sizes = [(p.name, logical_bytes(p, p.data_type), p.data_type) for p in profiles]
     frame = spark.createDataFrame(sizes, "column_name string, bytes long, data_type string")
     total = sum(b for _, b, _ in sizes)
@@ -206,6 +205,13 @@ SELECT cur AS current_mb, est AS estimated_mb, cur - est AS savings_mb,
   CASE WHEN cur = 0 THEN 0.0 ELSE 100.0 * (cur - est) / cur END AS savings_percent FROM t"""
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """``df`` written to a scratch table, for jobs that read it more than once."""
+    path = scratch_path(df.sparkSession, "distinct-readings")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 PLANNED_COLUMNS = ("quantity", "score", "priority")
 PLAN_MONTH_PREFIX = "2024-01"
 
@@ -217,7 +223,7 @@ def january_type_plan(spark: SparkSession, folder: str) -> DataFrame:
     quarantine of readings whose values overflow it.  Returns the kept
     readings with their stored values.
     """
-    r = distinct_readings(load_readings(spark, folder), ["date_str", *PLANNED_COLUMNS]).persist()
+    r = _staged(distinct_readings(load_readings(spark, folder), ["date_str", *PLANNED_COLUMNS]))
     jan = r.where(F.col("date_str").startswith(PLAN_MONTH_PREFIX))
     bounds = {row["column_name"]: row for row in column_bounds(jan, list(PLANNED_COLUMNS)).collect()}
     plan = {
@@ -266,7 +272,7 @@ INGEST_TYPES = {"quantity": "tinyint", "score": "smallint", "priority": "tinyint
 
 def typed_readings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the feed into a typed, de-duplicated readings table and a quarantine."""
-    return type_readings(distinct_readings(feed))
+    return type_readings(_staged(distinct_readings(feed)))
 
 
 def type_readings(r: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -305,12 +311,10 @@ def type_readings(r: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed readings table and its quarantine; return the typed table."""
-    distinct = distinct_readings(load_readings(spark, folder)).persist()
-    typed, quarantine = type_readings(distinct)
+    typed, quarantine = typed_readings(load_readings(spark, folder))
     base = output_path(spark, folder, "readings_ingest")
     typed.write.mode("overwrite").parquet(f"{base}/readings")
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    distinct.unpersist()
     return spark.read.parquet(f"{base}/readings")
 
 

@@ -103,7 +103,7 @@ def readings_approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     HyperLogLog++ with 1.5% relative standard error (precision 13, so the 5%
     bound is more than four standard errors away) estimates every column in one
     pass; columns with fewer than 100 distinct values are counted exactly by
-    the capped distinct pass, whose cost is bounded by that threshold.
+    a second pass over the columns with few values.
     """
     r = load_readings(spark, folder)
     cols = pf.columns_of_type(r, (T.StringType,))
@@ -120,9 +120,8 @@ def readings_approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 def readings_encoding_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each text column has fewer than 100 distinct values, decided exactly.
 
-    The capped distinct pass stops collecting a column's values in a task as
-    soon as that task alone has seen 100, so high-cardinality columns are
-    settled cheaply and no estimate can flip an answer.
+    An estimate settles only columns with about ten times as many; the others
+    are counted, so its error cannot flip an answer.
     """
     r = load_readings(spark, folder)
     cols = pf.columns_of_type(r, (T.StringType,))
