@@ -21,17 +21,20 @@ from pyspark.sql import functions as F
 
 from tablekit.plans.uploads import DECLARED_TYPES, column_type_stats, inferred_type, narrowed_type
 from tablekit.sources.csv_text import null_if_marker
+from tablekit.sources.files import write_csv, write_parquet
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Every column of a CSV file (or folder) as text, missing markers as null.
 
     Quoted fields may span lines and hold doubled quotes; edge spaces are kept.
+    A file whose fields never span lines can be read with ``multi_line=False``:
+    it is then split over many tasks, else one task reads it whole.
     """
     raw = (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
@@ -68,17 +71,24 @@ def csv_type_plan(text: DataFrame, declared: dict[str, str] | None = None) -> li
 
 
 def _as_type(c: str, t: str) -> Column:
+    """The column's texts as type ``t``; a text that does not fit it is an error."""
     v = F.col(f"`{c}`")
-    if t == "boolean":
-        return F.when(F.lower(v) == "true", F.lit(True)).when(F.lower(v) == "false", F.lit(False))
     if t in ("string", "category"):
         return v
-    return v.try_cast(t)
+    if t == "boolean":
+        typed = F.when(F.lower(v) == "true", F.lit(True)).when(F.lower(v) == "false", F.lit(False))
+    else:
+        typed = v.try_cast(t)
+    problem = F.concat(F.lit(f"column {c} is read as {t}, which does not hold: "), v)
+    return F.when(v.isNotNull() & typed.isNull(), F.raise_error(problem).cast(t)).otherwise(typed)
 
 
-def read_csv_file(spark: SparkSession, path: str, declared: dict[str, str] | None = None) -> DataFrame:
-    """A CSV file with inferred (or declared) column types."""
-    text = read_csv_text(spark, path)
+def read_csv_file(
+    spark: SparkSession, path: str, declared: dict[str, str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """A CSV file with inferred (or declared) column types.  Reading a value that does not
+    fit its declared type fails and names the column and the value."""
+    text = read_csv_text(spark, path, multi_line)
     plan = csv_type_plan(text, declared)
     return text.select(*[_as_type(c, read).alias(c) for c, read, _ in plan])
 
@@ -94,6 +104,7 @@ def optimize_csv_file(
     output_path: str | None = None,
     declared: dict[str, str] | None = None,
     output_format: str = "parquet",
+    multi_line: bool = True,
 ) -> list[tuple[str, str, str]]:
     """Read a CSV file, narrow every column's type and write the narrowed table.
 
@@ -102,13 +113,12 @@ def optimize_csv_file(
     (default ``<stem>_optimized``) is Parquet, which keeps the narrow types, or
     CSV.  Returns the type plan.
     """
-    text = read_csv_text(spark, input_path)
+    text = read_csv_text(spark, input_path, multi_line)
     plan = csv_type_plan(text, declared)
     out = text.select(*[_as_type(c, narrow).alias(c) for c, _, narrow in plan])
     target = output_path or default_output_path(input_path)
-    writer = out.write.mode("overwrite")
     if output_format == "csv":
-        writer.option("header", "true").option("escape", '"').csv(target)
+        write_csv(out, target)
     else:
-        writer.parquet(target)
+        write_parquet(out, target)
     return plan

@@ -28,7 +28,7 @@ _CSV_OPTIONS = {
 
 
 def _double_text(c: str):
-    x = F.col(c)
+    x = F.col(f"`{c}`")
     return (
         F.when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
@@ -46,7 +46,7 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int | None = None)
     """
     out = df.select(
         *[
-            _double_text(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
+            _double_text(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
     )

@@ -1,5 +1,7 @@
 """CSV files on storage: inferred and declared types, markers, quoting, narrowing."""
 
+import pytest
+
 from tablekit.plans.csv_files import default_output_path, optimize_csv_file, read_csv_file
 from tablekit.sources.synthetic import synthetic_typed_readings
 
@@ -50,6 +52,25 @@ def test_optimize_file_narrows_and_writes(spark, tmp_path):
     assert dict(out.dtypes)["id"] == "tinyint" and out.count() == 4
 
 
+def test_csv_output_keeps_text(spark, tmp_path):
+    out = str(tmp_path / "narrow")
+    optimize_csv_file(spark, _write(tmp_path), out, output_format="csv")
+    notes = [r.note for r in read_csv_file(spark, out).orderBy("id").collect()]
+    assert notes == ['x, "y"', "  padded  ", "two\nlines", None]
+
+
+def test_value_outside_its_declared_type_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="column code is read as tinyint, which does not hold: 200"):
+        read_csv_file(spark, _write(tmp_path), declared={"code": "int8"}).collect()
+
+
+def test_split_reading_gives_the_same_rows(spark, tmp_path):
+    path = tmp_path / "plain.csv"
+    path.write_text("id,label\n" + "".join(f'{n},"a, {n}"\n' for n in range(500)), encoding="utf-8")
+    split = read_csv_file(spark, str(path), multi_line=False)
+    assert sorted(split.collect()) == sorted(read_csv_file(spark, str(path)).collect())
+
+
 def test_typed_generator(spark):
     df = synthetic_typed_readings(spark, 1000, seed=3)
     types = dict(df.dtypes)
