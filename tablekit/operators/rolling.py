@@ -10,19 +10,14 @@ are avoided here:
   The copies cost ``(window - 1) / block_size`` extra rows (1.5% for full-size
   blocks of 65,536 rows; smaller tables get smaller blocks so that every core
   has work, see :func:`block_size_for`).
-* Inside a block, running count, sum and sum of squares of ``x - c`` (``c`` the
-  block's mean, to keep the sums small) are taken once per row; a frame's
-  totals are the running totals minus the totals ``window`` rows earlier.
-  Cost per row is constant, whatever the window length, and the whole
-  computation is two window passes over each block.
-* Running sums leave rounding noise where the frame is constant, so a second
-  running quantity - the index of the latest change of value - detects frames
-  whose values are all equal; their standard deviation is exactly 0 and their
+* Positions are also cut into stretches of exactly ``window`` rows.  A trailing
+  frame is the end of one stretch and the start of the next, so running
+  statistics taken forwards and backwards inside each stretch give every frame
+  by merging two of them.  Cost per row is constant, whatever the window length.
+* Only values of the frame itself enter its statistics and nothing is
+  subtracted, so an extreme value elsewhere costs no precision.  The frame's
+  bounds tell constant frames: their standard deviation is exactly 0 and their
   mean exactly the value.
-* Differencing running totals loses precision where they dwarf a frame's own
-  spread (an extreme value earlier in the block).  Such rows are flagged from
-  the totals themselves; the fast results are written once and only blocks
-  holding flagged rows are recomputed with exact sliding-frame aggregates.
 
 With ``group_by`` the frames never cross groups; the position must then count
 from 0 inside each group, and a hot group is still split into many blocks.
@@ -32,21 +27,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import finite_or_null
-from tablekit.operators.joins import DEFAULT_BROADCAST_ROWS
-from tablekit.workspace import scratch_path
 
 DEFAULT_BLOCK_SIZE = 65_536
 
-# Relative precision lost per unit of running-total magnitude, over the
-# tolerated relative error of a result (about 1e-13 / 1e-9).
-_LOSS = 1e-4
-
 _BLK = "_tk_blk"
 _OWN = "_tk_own"
+_STRETCH = "_tk_stretch"
 
 
 def block_size_for(n_rows: int, parallelism: int, overlap: int, largest: int = DEFAULT_BLOCK_SIZE) -> int:
@@ -102,7 +92,6 @@ def rolling_features(
     mean_col: str | None = "rolling_mean",
     std_col: str | None = "rolling_std",
     lag_prefix: str = "lag_",
-    work_path: str | None = None,
 ) -> DataFrame:
     """Add the trailing ``window``-row mean and sample std of ``value`` and its lags.
 
@@ -110,133 +99,61 @@ def rolling_features(
     ``position`` order.  Null (and non-finite) values are skipped; the mean
     needs ``min_periods`` values, the std at least two.  ``lag_<k>`` is the
     value ``k`` rows earlier, null at the start.  ``block_size`` defaults to
-    :func:`auto_block_size`.  The statistics are written once to ``work_path``
-    (a scratch folder when omitted) before blocks needing exact recomputation
-    are redone.
+    :func:`auto_block_size`.
     """
     lags = list(lags)
-    overlap = max([window - 1, *lags]) if (mean_col or std_col) else max(lags, default=0)
+    with_stats = bool(mean_col or std_col)
+    overlap = max([window - 1, *lags]) if with_stats else max(lags, default=0)
     if block_size is None:
         block_size = auto_block_size(df, position, overlap, group_by)
     blocked = block_rows(df, position, overlap, block_size)
-
-    w = Window.partitionBy(*group_by, _BLK).orderBy(position)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-
-    lag_cols = {f"{lag_prefix}{k}": F.lag(F.col(value), k).over(w) for k in lags}
-    if not (mean_col or std_col):
-        return blocked.withColumns(lag_cols).where(F.col(_OWN)).drop(_BLK, _OWN)
-
-    # Shift every block by its own mean so running sums stay small.  The
-    # per-block table is joined on the block key, the same key the windows
-    # partition on, so the join adds no exchange of the rows.
-    x = finite_or_null(F.col(value))
-    centres = (
-        blocked.where(F.col(_OWN))
-        .groupBy(*group_by, _BLK)
-        .agg(F.coalesce(F.avg(x), F.lit(0.0)).alias("_tk_c"))
-    )
-    out = blocked.join(centres, [*group_by, _BLK], "left").withColumn("_tk_x", x)
-    d = F.col("_tk_x") - F.coalesce(F.col("_tk_c"), F.lit(0.0))
-    # Pass 1: lags and running totals.
-    out = out.withColumns(
-        {
-            **lag_cols,
-            "_tk_cn": F.count("_tk_x").over(run),
-            "_tk_cs": F.coalesce(F.sum(d).over(run), F.lit(0.0)),
-            "_tk_cq": F.coalesce(F.sum(d * d).over(run), F.lit(0.0)),
-            "_tk_last": F.last("_tk_x", ignorenulls=True).over(run),
-            "_tk_prev": F.last("_tk_x", ignorenulls=True).over(earlier),
-        }
-    )
-    # Pass 2: frame totals (running totals minus those `window` rows earlier) and
-    # the N-index (running non-null count) of the latest change of value.
-    change = F.when(
-        F.col("_tk_x").isNotNull()
-        & F.col("_tk_prev").isNotNull()
-        & (F.col("_tk_x") != F.col("_tk_prev")),
-        F.col("_tk_cn"),
-    )
-    out = out.withColumns(
+    block = [*group_by, _BLK]
+    if not with_stats:
+        w = Window.partitionBy(*block).orderBy(position)
+        lagged = blocked.withColumns({f"{lag_prefix}{k}": F.lag(value, k).over(w) for k in lags})
+        return lagged.where(F.col(_OWN)).drop(_BLK, _OWN)
+
+    # One shuffle by block serves all windows below; the last two share a sort.
+    stretch = F.floor(F.col(position) / F.lit(window)).cast("long")
+    rows = blocked.repartition(*block).withColumns({_STRETCH: stretch, "_tk_x": finite_or_null(F.col(value))})
+    stats = {"n": F.count, "mean": F.avg, "var": F.var_pop, "lo": F.min, "hi": F.max}
+
+    def running(order: Column, name: str) -> dict[str, Column]:
+        w = Window.partitionBy(*block, _STRETCH).orderBy(order)
+        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {f"_tk_{name}_{k}": f("_tk_x").over(w) for k, f in stats.items()}
+
+    rows = rows.withColumns(running(F.desc(position), "rest")).withColumns(running(F.asc(position), "new"))
+    # The frame's first row knows the rest of its stretch, unless the frame is one whole stretch.
+    w = Window.partitionBy(*block).orderBy(_STRETCH, position)
+    two_parts = F.col(position) % F.lit(window) != F.lit(window - 1)
+    rows = rows.withColumns(
         {
-            "_tk_m": F.coalesce(F.max(change).over(run), F.lit(0)),
-            "_tk_cn0": F.lag("_tk_cn", window, 0).over(w),
-            "_tk_cs0": F.lag("_tk_cs", window, 0.0).over(w),
-            "_tk_cq0": F.lag("_tk_cq", window, 0.0).over(w),
+            **{f"{lag_prefix}{k}": F.lag(value, k).over(w) for k in lags},
+            **{f"_tk_old_{k}": F.when(two_parts, F.lag(f"_tk_rest_{k}", window - 1).over(w)) for k in stats},
         }
     ).where(F.col(_OWN))
-    n = F.col("_tk_cn") - F.col("_tk_cn0")
-    p = F.col("_tk_cs") - F.col("_tk_cs0")
-    q = F.col("_tk_cq") - F.col("_tk_cq0")
-    # All values of the frame are equal when no change of value falls after the
-    # frame's first non-null value.
-    equal = F.col("_tk_m") <= F.col("_tk_cn0") + F.lit(1)
-    centre = F.coalesce(F.col("_tk_c"), F.lit(0.0))
-    nd = n.cast("double")
-    m2 = F.greatest(q - F.try_divide(p * p, nd), F.lit(0.0))
-    results = {}
-    if mean_col:
-        results[mean_col] = F.when(
-            n >= F.lit(max(1, min_periods)),
-            F.when(equal, F.col("_tk_last")).otherwise(centre + F.try_divide(p, nd)),
-        )
-    if std_col:
-        results[std_col] = F.when(
-            n >= F.lit(max(2, min_periods)),
-            F.when(equal, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(m2, nd - F.lit(1.0)))),
-        )
-    # Precision guard: differencing running totals loses the digits by which
-    # the totals exceed the frame's own spread (after an extreme value in the
-    # block).  Rows where that loss could pass about 1e-9 relative are flagged.
-    totals = F.abs(F.col("_tk_cq")) + F.abs(F.col("_tk_cq0"))
-    sums = F.abs(F.col("_tk_cs")) + F.abs(F.col("_tk_cs0"))
-    scale = F.sqrt(F.try_divide(m2, nd)) + F.abs(centre + F.try_divide(p, nd))
-    risky = F.coalesce(
-        (n >= F.lit(2))
-        & ~equal
-        & ((totals * F.lit(_LOSS) > m2) | (F.try_divide(sums, nd) * F.lit(_LOSS) > scale)),
-        F.lit(False),
-    )
-    keep = list(dict.fromkeys([*group_by, *df.columns, *lag_cols, *results]))
-    fast = out.withColumns(results).select(_BLK, risky.alias("_tk_risky"), *keep)
 
-    # Write the fast results once, then recompute only blocks holding flagged
-    # rows with exact sliding-frame aggregates; other blocks are kept as written.
-    spark = df.sparkSession
-    path = work_path or scratch_path(spark, "rolling")
-    fast.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    flagged_blocks = stored.where(F.col("_tk_risky")).select(*group_by, _BLK).distinct().persist()
-    n_flagged = flagged_blocks.count()
-    if n_flagged == 0:
-        return stored.select(*keep)
-    # One row per flagged block: broadcast while that list is small.
-    small = F.broadcast(flagged_blocks) if n_flagged <= DEFAULT_BROADCAST_ROWS else flagged_blocks
-    good = stored.join(small, [*group_by, _BLK], "left_anti")
-    frame = w.rowsBetween(-(window - 1), Window.currentRow)
-    redo = blocked.join(small, [*group_by, _BLK], "left_semi").withColumn("_tk_x", x)
-    redo = redo.withColumns(
-        {
-            **lag_cols,
-            "_tk_en": F.count("_tk_x").over(frame),
-            "_tk_em": F.avg("_tk_x").over(frame),
-            "_tk_es": F.stddev_samp("_tk_x").over(frame),
-            "_tk_lo": F.min("_tk_x").over(frame),
-            "_tk_hi": F.max("_tk_x").over(frame),
-        }
-    ).where(F.col(_OWN))
-    en, same = F.col("_tk_en"), F.col("_tk_lo") == F.col("_tk_hi")
-    exact = {}
+    old, new = ({k: F.col(f"_tk_{part}_{k}") for k in stats} for part in ("old", "new"))
+    n_old = F.coalesce(old["n"], F.lit(0))
+    n = n_old + new["n"]
+    apart = F.coalesce(new["mean"] - old["mean"], F.lit(0.0))
+    mean = F.coalesce(old["mean"], new["mean"]) + apart * F.try_divide(new["n"], n)
+    squares = (
+        F.coalesce(old["var"] * n_old, F.lit(0.0))
+        + F.coalesce(new["var"] * new["n"], F.lit(0.0))
+        + apart * apart * F.try_divide(n_old * new["n"], n)
+    )
+    lowest = F.least(old["lo"], new["lo"])
+    constant = lowest == F.greatest(old["hi"], new["hi"])
+    results = {}
     if mean_col:
-        exact[mean_col] = F.when(
-            en >= F.lit(max(1, min_periods)), F.when(same, F.col("_tk_lo")).otherwise(F.col("_tk_em"))
-        )
+        results[mean_col] = F.when(n >= F.lit(max(1, min_periods)), F.when(constant, lowest).otherwise(mean))
     if std_col:
-        exact[std_col] = F.when(
-            en >= F.lit(max(2, min_periods)), F.when(same, F.lit(0.0)).otherwise(F.col("_tk_es"))
-        )
-    return good.select(*keep).unionByName(redo.withColumns(exact).select(*keep))
+        std = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(squares, n - F.lit(1))))
+        results[std_col] = F.when(n >= F.lit(max(2, min_periods)), std)
+    added = [f"{lag_prefix}{k}" for k in lags]
+    return rows.withColumns(results).select(*dict.fromkeys([*df.columns, *added, *results]))
 
 
 def zscore(value: str, mean_col: str, std_col: str, zero_std_divisor: float | None = 1.0):

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the readings feed.
 
-The feed is read as a file stream (``max_files_per_trigger`` files per
-micro-batch).  Repeated deliveries may arrive in a later batch than their first
+The feed is read as a file stream, in micro-batches of up to ``BATCH_BYTES`` or of
+``max_files_per_trigger`` files.  Repeated deliveries may arrive in a later batch than their first
 copy, so every job first drops them with keyed streaming state on
 ``reading_id`` - exact whatever the distance between the copies.
 
@@ -21,6 +21,9 @@ arrived, in batches, and stop; run them again later to pick up new files.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +39,17 @@ from tablekit.sources.tables import READINGS, table_path
 from tablekit.workspace import output_path
 
 
-def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+BATCH_BYTES = 64 * 2**30
+"""Stored bytes that one micro-batch takes on, about."""
+
+
+def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The readings files at ``source`` (a Parquet file or folder) as a stream, in file order."""
-    reader = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(READINGS_SCHEMA)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, source):
         return reader.parquet(source)
     parent, name = os.path.split(source.rstrip("/"))
@@ -54,6 +65,19 @@ def _run(writer) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _held(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write``, with its batch cached while it runs: it reads the batch more than once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if is_directory(spark, path):
         return spark.read.parquet(path)
@@ -73,7 +97,7 @@ def _complete_aggregate(spark: SparkSession, stream: DataFrame, out: str, schema
 
 
 def running_status_counts(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running count of distinct readings per status; returns the latest state."""
     counts = (
@@ -86,7 +110,7 @@ def running_status_counts(
 
 
 def running_label_stats(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running count, mean, std, min and max of value_a per class label."""
     stats = (
@@ -104,7 +128,7 @@ def running_label_stats(
 
 
 def flagged_readings_stream(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Pass on flagged, high-level readings with value_b above 30 as they arrive.
 
@@ -125,7 +149,7 @@ def flagged_readings_stream(
 
 
 def ingest_stream(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Continuously append typed, de-duplicated readings to a table, quarantining
     rows whose integers overflow their narrow types.  Returns the typed table."""
@@ -138,7 +162,7 @@ def ingest_stream(
 
     _run(
         distinct_stream(readings_stream(spark, source, max_files_per_trigger))
-        .writeStream.foreachBatch(write)
+        .writeStream.foreachBatch(_held(write))
         .option("checkpointLocation", f"{out}/checkpoint")
     )
     typed_schema = type_readings(spark.createDataFrame([], READINGS_SCHEMA))[0].schema
@@ -152,27 +176,49 @@ def hourly_label_stats_stream(
     source: str,
     out: str,
     lateness: str = "6 hours",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per event hour and class label, value_a statistics; an hour is emitted once
     the event-time watermark passes its end plus the lateness allowance.
 
     Readings later than the allowance are left out of their (already closed)
     hour.  State is bounded by the watermark: duplicates are dropped within it
-    and closed hours are evicted.  Returns the hours closed so far.
+    and closed hours are evicted.
+
+    Returns the closed hours (``closed`` is true), and the figures so far of the
+    later hours, which are still open and counted from the stored feed.
     """
+    stream = _with_event_time(readings_stream(spark, source, max_files_per_trigger)).withWatermark("event_time", lateness)
+    hourly = _hourly_label_stats(stream.dropDuplicatesWithinWatermark(["reading_id"]))
+    _run(
+        hourly.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{out}/hours")
+        .option("checkpointLocation", f"{out}/checkpoint")
+    )
+    closed = spark.read.schema(hourly.schema).parquet(f"{out}/hours")
+    later = spark.read.schema(READINGS_SCHEMA).parquet(source)
+    last = closed.agg(F.max("hour_start")).first()[0]
+    if last is not None:  # compared as text, which the scan can filter by
+        later = later.where(F.col("date_str") >= (last + timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S"))
+    still_open = _hourly_label_stats(_with_event_time(later).dropDuplicates(["reading_id"]))
+    return closed.withColumn("closed", F.lit(True)).union(still_open.withColumn("closed", F.lit(False)))
+
+
+_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
+
+
+def _with_event_time(readings: DataFrame) -> DataFrame:
     # Watermarks need an instant: read the zone-free event time as UTC through
     # epoch seconds, so hours do not depend on the session time zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    event_seconds = F.timestamp_diff("SECOND", epoch, F.col("date_str").cast("timestamp_ntz"))
-    stream = with_nan_as_null(readings_stream(spark, source, max_files_per_trigger)).withColumn(
-        "event_time", F.timestamp_seconds(event_seconds)
-    )
-    hour_start = F.timestamp_add("SECOND", F.unix_seconds(F.col("hour.start")), epoch)
-    hourly = (
-        stream.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .where(F.col("category_a").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), F.col("date_str").cast("timestamp_ntz"))
+    return with_nan_as_null(readings).withColumn("event_time", F.timestamp_seconds(seconds))
+
+
+def _hourly_label_stats(readings: DataFrame) -> DataFrame:
+    hour_start = F.timestamp_add("SECOND", F.unix_seconds(F.col("hour.start")), F.expr(_EPOCH))
+    return (
+        readings.where(F.col("category_a").isNotNull())
         .groupBy(F.window("event_time", "1 hour").alias("hour"), "category_a")
         .agg(F.count(F.lit(1)).alias("n_readings"), *stat_columns("value_a"))
         .select(
@@ -185,13 +231,6 @@ def hourly_label_stats_stream(
             "max",
         )
     )
-    _run(
-        hourly.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{out}/hours")
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
-    return spark.read.schema(hourly.schema).parquet(f"{out}/hours")
 
 
 def rolling_features_stream(
@@ -199,7 +238,7 @@ def rolling_features_stream(
     source: str,
     out: str,
     window: int = 1000,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Trailing ``window``-reading mean, std and z-score of value_a in arrival order.
 
@@ -224,9 +263,7 @@ def rolling_features_stream(
         )
         fresh = fresh.select(*cols, (F.col("_pos") + F.lit(start)).alias("stream_pos"))
         both = tail.select(*cols, "stream_pos").unionByName(fresh)
-        rolled = rolling_features(
-            both, "value_a", position="stream_pos", window=window, work_path=f"{out}/rolling"
-        )
+        rolled = rolling_features(both, "value_a", position="stream_pos", window=window)
         result = rolled.where(F.col("stream_pos") >= start).select(
             "reading_id",
             "stream_pos",
@@ -241,7 +278,7 @@ def rolling_features_stream(
 
     _run(
         distinct_stream(readings_stream(spark, source, max_files_per_trigger))
-        .writeStream.foreachBatch(write)
+        .writeStream.foreachBatch(_held(write))
         .option("checkpointLocation", f"{out}/checkpoint")
     )
     schema = "reading_id long, stream_pos long, rolling_mean double, rolling_std double, z_score double"

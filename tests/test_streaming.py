@@ -77,6 +77,12 @@ def test_hourly_stats_close_hours(spark, feed_dirs, tmp_path):
     assert rows, "some hours close before the feed ends"
     assert all(r.n_readings >= 1 for r in rows)
     assert got.select("hour_start", "category_a").distinct().count() == len(rows)
+    assert {r.closed for r in rows} == {True, False}
+    # One batch holds the whole feed here, so no reading comes too late.
+    sql = st.DISTINCT_READINGS + """SELECT date_trunc('hour', CAST(date_str AS TIMESTAMP)) AS hour_start, category_a,
+      count(*)::BIGINT AS n_readings, avg(value_a) AS mean, stddev_samp(value_a) AS std, min(value_a) AS min,
+      max(value_a) AS max FROM r WHERE category_a IS NOT NULL GROUP BY ALL"""
+    assert_same(got.drop("closed"), duckdb_result(folder, sql), rel=1e-9)
 
 
 def test_rolling_stream_matches_single_window(spark, feed_dirs, tmp_path):
