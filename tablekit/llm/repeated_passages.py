@@ -1,10 +1,12 @@
-"""Passages that repeat across documents, by content-defined chunks.
-
-A gear hash rolls over the words (each step shifts the hash and adds the next word's
-value, so that only the last four words count). A chunk ends where this hash is higher
-than at all words nearby, which depends on the surrounding text alone: text inserted
-before a passage does not move its cuts. Chunks with equal digests are copies; those
-outside the document of smallest doc_id that has one are duplicates.
+"""Passages that repeat across documents, found at content-defined cuts and exact to the word.
+
+A gear hash rolls over the words (each step shifts the hash and adds the next word's value,
+so that only the last ``SPAN`` words count). Every run of as many words as the shortest passage
+has is cut where this hash is highest. The cut depends on the words of the run alone, so copies
+of a passage share it whatever surrounds them. Neighbouring runs with the same cut form a
+stretch. Equal stretches are copies as a whole; where stretches share a cut but differ, as at
+the edges of a passage, one text for each of them has its runs compared one by one. A passage is
+everything that equal runs cover, so it reaches exactly as far as the copies agree.
 """
 
 from __future__ import annotations
@@ -20,114 +22,175 @@ from tablekit.llm.text_arrays import Words, chunks, mix, signed, words_of
 from tablekit.sources.tables import read_table
 from tablekit.workspace import scratch_path
 
-REACH = 5
-"""A cut's hash is the highest among this many words on either side."""
-LONGEST = 24
-"""Words after which a chunk ends anyway: in one word repeated on and on, no hash is the highest,
-but there equal lengths give equal chunks."""
+SPAN = 8
+"""Words that the gear hash looks back on."""
 LEAST_WORDS = 20
-"""Neighbouring duplicate chunks count as a repeated passage from this many words on."""
+"""Words of the shortest repeated passage."""
 
+_BASE = 0x9E3779B97F4A7C15
+_KEY = ["doc_id", "text_hash"]
 
-def chunk_starts(words: Words) -> np.ndarray:
-    """The words that start a chunk."""
-    n = len(words.hash)
-    place = np.arange(n) - words.first[words.doc]
-    gear = words.hash >> np.uint64(1)
-    value = gear.copy()
-    for step in range(1, 4):
-        rolled = np.zeros(n, np.uint64)
-        rolled[step:] = gear[:-step] << np.uint64(16 * step)
-        value += np.where(place >= step, rolled, np.uint64(0))
+
+def stretches_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of runs of ``size`` words with the same cut: (first word of the first run, first
+    word of the last run, word that the cut follows, gear hash there)."""
+    n, span = len(words.hash), min(SPAN, size)
+    value = words.hash.copy()
+    for step in range(1, min(span, n)):
+        value[step:] += words.hash[:-step] << np.uint64(64 // span * step)
     value = mix(value)
-    peak = np.ones(n, bool)
-    for step in range(1, REACH + 1):
-        same = words.doc[step:] == words.doc[:-step]
-        rises = value[step:] > value[:-step]
-        falls = value[step:] < value[:-step]
-        peak[step:] &= rises | ~same
-        peak[:-step] &= falls | ~same
-    first = np.flatnonzero(place == 0)
-    cut = np.flatnonzero(peak) + 1
-    starts = np.union1d(first, cut[cut < n])
-    gap = np.diff(np.append(starts, n))
-    if gap.max(initial=0) > LONGEST:
-        parts = -(-gap // LONGEST)
-        step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + step * LONGEST
-    return starts
-
-
-def _chunk_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, _, texts in chunks(batch.column("text")):
-            words = words_of(texts)
-            if not len(words.hash):
-                continue
-            starts = chunk_starts(words)
-            doc = words.doc[starts]
-            size = np.diff(np.append(starts, len(words.hash)))
-            place = (np.arange(len(words.hash)) - np.repeat(starts, size)).astype(np.uint64)
-            digest = [
-                np.add.reduceat(mix(words.hash ^ mix(place + np.uint64(salt))), starts) for salt in (1 << 32, 1 << 33)
-            ]
-            begin = words.start[starts]
-            last = np.append(doc[1:] != doc[:-1], True)
-            end = np.where(last, texts.offsets[doc + 1], np.append(begin[1:], 0))
-            number = np.arange(len(starts)) - np.searchsorted(doc, doc)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(first + doc)),
-                    pa.array(number.astype(np.int32)),
-                    pa.array(begin - texts.offsets[doc]),
-                    pa.array(end - texts.offsets[doc]),
-                    pa.array(size.astype(np.int32)),
-                    pa.array(signed(digest[0])),
-                    pa.array(signed(digest[1])),
-                ],
-                names=["doc_id", "number", "start", "end", "n_words", "digest", "digest2"],
-            )
+    run = np.arange(max(n - size + 1, 0))
+    run = run[words.doc[run] == words.doc[run + size - 1]]
+    cut = run + span - 1
+    highest = value[cut]
+    for step in range(span, size):
+        here = value[run + step]
+        cut = np.where(here > highest, run + step, cut)
+        highest = np.maximum(here, highest)
+    new = np.flatnonzero(np.diff(cut, prepend=-1))
+    last = np.append(new[1:], len(run))[: len(new)] - 1
+    return run[new], run[last], cut[new], value[cut[new]]
+
+
+def _digests(words: Words, start: np.ndarray, end: np.ndarray, salt: int) -> np.ndarray:
+    """A 64-bit hash over the words from ``start`` to before ``end``, from running totals."""
+    n = len(words.hash)
+    power, inverse = (
+        np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64))) for base in (_BASE, pow(_BASE, -1, 1 << 64))
+    )
+    total = np.append(np.uint64(0), np.cumsum(mix(words.hash ^ np.uint64(salt)) * power[:n]))
+    return signed(mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64)))
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of documents (doc_id, text) that a document of smaller doc_id holds as well.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents by doc_id and a hash of the text, as a doc_id may come with several texts."""
+    return docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    Returns one row per repeated passage: doc_id, start and end (byte positions in the UTF-8
-    text; white space after the passage included), n_words, kept_doc_ids (the documents that
-    hold the copies to keep, sorted). Case of A-Z and white space between words make no
-    difference. Null, empty and blank texts have no passages; rows without a doc_id take no
-    part; rows that repeat a doc_id and its text count as one document. Other columns are
-    ignored.
-    """
+
+def _cuts(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, texts in chunks(batch.column("text")):
+                words = words_of(texts)
+                begin, last, cut, value = stretches_of(words, size)
+                doc = words.doc[cut]
+                arrays = [
+                    *(batch.column(k).take(pa.array(first + doc)) for k in _KEY),
+                    pa.array((cut - words.first[doc]).astype(np.int32)),
+                    pa.array(signed(value)),
+                    pa.array(_digests(words, begin, last + size, 1 << 32)),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, names=[*_KEY, "place", "cut", "stretch"])
+
+    return run
+
+
+def _pieces(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole copies with the document that keeps theirs, and single runs with their digests."""
+        for batch in batches:
+            marks = batch.column("marks")
+            for first, end, texts in chunks(batch.column("text")):
+                words = words_of(texts)
+                begin, last, cut, _ = stretches_of(words, size)
+                part = marks.slice(first, end - first)
+                place, keeper = part.flatten().flatten()
+                at = words.first[np.repeat(np.arange(end - first), part.value_lengths().to_numpy())] + place.to_numpy()
+                at = np.searchsorted(cut, at)
+                whole = keeper.is_valid().to_numpy(zero_copy_only=False)
+
+                copied, order = np.unique(at[whole], return_index=True)
+                kept = keeper.drop_null().to_numpy()[order]
+                doc = words.doc[cut[copied]]
+                new = np.ones(len(copied), bool)
+                new[1:] = (np.diff(copied) > 1) | (np.diff(kept) != 0) | (np.diff(doc) != 0)
+                new = np.flatnonzero(new)
+                final = np.append(new[1:], len(copied))[: len(new)] - 1
+
+                single = np.unique(at[~whole])
+                count = last[single] - begin[single] + 1
+                runs = np.repeat(begin[single] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+                start = np.concatenate([begin[copied[new]], runs])
+                stop = np.concatenate([last[copied[final]], runs]) + size
+                doc = words.doc[start]
+                none = pa.nulls(len(new), pa.int64())
+                arrays = [
+                    *(batch.column(k).take(pa.array(first + doc)) for k in _KEY),
+                    pa.array((start - words.first[doc]).astype(np.int32)),
+                    pa.array((stop - words.first[doc]).astype(np.int32)),
+                    pa.array(words.start[start] - texts.offsets[doc]),
+                    pa.array(np.where(stop == words.first[doc + 1], texts.offsets[doc + 1], np.append(words.start, 0)[stop]) - texts.offsets[doc]),
+                    pa.concat_arrays([pa.array(kept[new]), pa.nulls(len(runs), pa.int64())]),
+                    *(pa.concat_arrays([none, pa.array(_digests(words, runs, runs + size, salt))]) for salt in (1 << 33, 1 << 34)),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, names=[*_KEY, "place", "stop", "start", "end", "kept", "digest", "digest2"])
+
+    return run
+
+
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """Repeated passages with the text_hash of the text that they lie in."""
     spark = docs.sparkSession
-    path = scratch_path(spark, "text-chunks")
-    docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _chunk_table, "doc_id long, number int, start long, end long, n_words int, digest long, digest2 long"
-    ).write.parquet(path)
-    found = spark.read.parquet(path)
-    first = (
-        found.groupBy("digest", "digest2")
-        .agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"))
-        .where("kept <> last")
-        .drop("last")
+
+    def stored(df: DataFrame, kind: str) -> DataFrame:
+        path = scratch_path(spark, f"repeated-passages-{kind}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def first_holders(df: DataFrame, *same: str) -> DataFrame:
+        found = df.groupBy(*same).agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"))
+        return found.where("kept <> last").drop("last")
+
+    cuts = stored(
+        _keyed(docs).mapInArrow(_cuts(least_words), "doc_id long, text_hash long, place int, cut long, stretch long"), "cuts"
+    )
+    shared = stored(cuts.join(first_holders(cuts, "cut").select("cut"), "cut"), "shared-cuts")
+    differ = shared.groupBy("cut").agg((F.min("stretch") != F.max("stretch")).alias("differ"))
+    holders = shared.groupBy("cut", "stretch").agg(F.min("doc_id").alias("holder")).join(differ, "cut")
+    marks = shared.join(holders, ["cut", "stretch"]).where("doc_id <> holder or differ")
+    mark = F.struct("place", F.when(F.col("doc_id") != F.col("holder"), F.col("holder")).alias("kept"))
+    marks = marks.groupBy(*_KEY).agg(F.collect_set(mark).alias("marks"))
+    pieces = stored(
+        _keyed(docs).join(marks, _KEY).mapInArrow(
+            _pieces(least_words),
+            "doc_id long, text_hash long, place int, stop int, start long, end long, kept long, digest long, digest2 long",
+        ),
+        "pieces",
     )
-    later = found.join(first, ["digest", "digest2"]).where("doc_id <> kept")
-    copies = later.select("doc_id", "number", "start", "end", "n_words", "kept").distinct()
-    run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    runs, same = pieces.where("kept is null").drop("kept"), ["digest", "digest2"]
+    copies = runs.join(first_holders(runs, *same), same).where("doc_id <> kept").drop(*same)
+    copies = copies.unionByName(pieces.where("kept is not null").drop(*same))
+    in_order = Window.partitionBy(*_KEY).orderBy("place", "stop")
+    before = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        copies.withColumn("run", run)
-        .groupBy("doc_id", "run")
+        copies.withColumn("apart", F.coalesce(F.col("place") > before, F.lit(False)).cast("int"))
+        .withColumn("passage", F.sum("apart").over(in_order))
+        .groupBy(*_KEY, "passage")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("n_words").alias("n_words"),
+            (F.max("stop") - F.min("place")).cast("long").alias("n_words"),
             F.array_sort(F.collect_set("kept")).alias("kept_doc_ids"),
         )
-        .where(F.col("n_words") >= least_words)
-        .drop("run")
+        .drop("passage")
     )
 
 
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Passages of documents (doc_id, text) that a document of smaller doc_id holds as well.
+
+    Returns one row per repeated passage: doc_id, start and end (byte positions in the UTF-8
+    text; white space after the passage included), n_words, kept_doc_ids (the first documents
+    that hold its parts, sorted). Every run of ``least_words`` equal words counts, and
+    passages that touch or overlap come as one. Case of A-Z and white space between words make
+    no difference. Null, empty and blank texts have no passages; rows without a doc_id take no
+    part; rows that repeat a doc_id and its text count as one document, and a doc_id with
+    several texts has the passages of each. Other columns are ignored.
+    """
+    return _passages(docs, least_words).drop("text_hash")
+
+
 def passages_to_remove(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated passages of the documents table."""
     return repeated_passages(read_table(spark, folder, "documents"))
@@ -139,10 +202,10 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
     All rows and columns stay; only text changes, and a text that consists of such passages
     becomes empty.
     """
-    cuts = repeated_passages(docs, least_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = _passages(docs, least_words).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     names = docs.columns
-    inner = docs.select(F.struct(*names).alias("row"), F.col("doc_id").alias("key"))
-    joined = inner.join(cuts.withColumnRenamed("doc_id", "key"), "key", "left")
+    inner = docs.select(F.struct(*names).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    joined = inner.join(cuts, _KEY, "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

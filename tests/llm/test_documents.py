@@ -122,6 +122,46 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
             assert cut[number] == text
 
 
+def test_repeated_passages_reach_as_far_as_the_copies_agree(spark):
+    rows, want = [], {}
+    for n in range(60):  # each pair shares one passage, from the shortest that counts on
+        shared, size = prose(1000 + n, 20 + n % 40), 20 + n % 40
+        for copy in (0, 100):
+            rows.append((n + copy, " ".join([f"a{n + copy}", *prose(2000 + n + copy, 30), f"b{n + copy}", *shared, f"c{n + copy}"])))
+        before = len(rows[-1][1]) - len(" ".join([*shared, f"c{n + 100}"]))
+        want[n + 100] = (before, before + len(" ".join(shared)) + 1, size, [n])
+    rows.append((300, " ".join(prose(1039, 19))))  # one word too short
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start, r.end, r.n_words, r.kept_doc_ids) for r in found} == want and len(found) == len(want)
+
+
+def test_repeated_words_match_brute_force(spark):
+    pick, rows = random.Random(3), []
+    sources = [prose(3000 + n, 90) for n in range(4)]
+    for n in range(60):  # parts of a few texts, which overlap in ever other ways
+        text = []
+        for _ in range(3):
+            source, begin = pick.choice(sources), pick.randrange(70)
+            text += source[begin : begin + pick.randrange(5, 60)] + prose(pick.random(), pick.randrange(3))
+        rows.append((n, " ".join(text)))
+    want, seen = {}, set()
+    for number, text in rows:
+        w = text.split()
+        runs = {at: tuple(w[at : at + 20]) for at in range(len(w) - 19)}
+        want[number] = {at + k for at, run in runs.items() if run in seen for k in range(20)}
+        seen |= set(runs.values())
+    cut = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    left = {number: [w for at, w in enumerate(text.split()) if at not in want[number]] for number, text in rows}
+    assert {r.doc_id: r.text.split() for r in cut.collect()} == left
+
+
+def test_passages_are_cut_from_the_text_that_holds_them(spark):
+    shared, other = " ".join(prose(5, 60)), "é" * 400
+    rows = [(1, shared), (2, "so " + shared), (2, other), (2, None)]
+    cut = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(cut) == 4 and {tuple(r) for r in cut} == {(1, shared), (2, "so "), (2, other), (2, None)}
+
+
 def test_edited_counts_match_full_encoding(spark):
     secret = "a1b2c3d4e5f6a7b8c9d0e1f2a3b4"  # made up
     rows = [(n, f"{' '.join(prose(n, 70))} mail x{n}@example.com,{secret} {' '.join(prose(n, 40))}") for n in range(9)]
