@@ -22,12 +22,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.aggregates import stat_columns
+from tablekit.operators.aggregates import nan_as_null, stat_columns
 from tablekit.operators.filters import filter_conjunction
 from tablekit.operators.ordering import with_row_position
 from tablekit.operators.rolling import rolling_features, zscore
@@ -178,59 +177,67 @@ def hourly_label_stats_stream(
     lateness: str = "6 hours",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per event hour and class label, value_a statistics; an hour is emitted once
-    the event-time watermark passes its end plus the lateness allowance.
+    """Per event hour and class label, value_a statistics of all readings so far.
 
-    Readings later than the allowance are left out of their (already closed)
-    hour.  State is bounded by the watermark: duplicates are dropped within it
-    and closed hours are evicted.
-
-    Returns the closed hours (``closed`` is true), and the figures so far of the
-    later hours, which are still open and counted from the stored feed.
+    An hour is closed once the newest event is past its end by the lateness
+    allowance.  Readings that arrive later still count in their hour, and are also
+    listed below ``out``/late.  Each batch adds the figures of its own readings,
+    which are merged here, so neither the order nor the size of batches matters.
     """
-    stream = _with_event_time(readings_stream(spark, source, max_files_per_trigger)).withWatermark("event_time", lateness)
-    hourly = _hourly_label_stats(stream.dropDuplicatesWithinWatermark(["reading_id"]))
+    hours, late = f"{out}/hours_by_batch", f"{out}/late"
+    allowance = F.expr(f"interval '{lateness}'")
+    hour_end = F.col("hour_start") + F.expr("interval '1 hour'")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumn("event_time", F.col("date_str").cast("timestamp_ntz")).where("event_time is not null")
+        # date_trunc would go through the session's time zone.
+        past_hour = "make_dt_interval(0, 0, minute(event_time), extract(second from event_time))"
+        timed = timed.withColumn("hour_start", F.expr(f"event_time - {past_hour}"))
+        earlier = _read_or_empty(spark, hours, f"{_HOUR_PARTS}, batch long").where(F.col("batch") < batch_id)
+        newest = earlier.agg((F.max("newest") - allowance).alias("watermark"))
+        behind = timed.join(F.broadcast(newest), hour_end <= F.col("watermark"))
+        behind.select(*batch.columns).write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
+        timed.groupBy("hour_start", "category_a").agg(
+            F.max("event_time").alias("newest"),
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count("value_a").alias("n"),
+            F.avg("value_a").alias("mean"),
+            (F.var_pop("value_a") * F.count("value_a")).alias("squares"),
+            F.min("value_a").alias("min"),
+            F.max("value_a").alias("max"),
+        ).write.mode("overwrite").parquet(f"{hours}/batch={batch_id}")
+
+    columns = ["reading_id", "received_at", "date_str", "category_a", "value_a"]
     _run(
-        hourly.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{out}/hours")
-        .option("checkpointLocation", f"{out}/checkpoint")
+        distinct_stream(readings_stream(spark, source, max_files_per_trigger).select(*columns))
+        .writeStream.foreachBatch(_held(write))
+        .option("checkpointLocation", f"{out}/checkpoint_by_batch")
     )
-    closed = spark.read.schema(hourly.schema).parquet(f"{out}/hours")
-    later = spark.read.schema(READINGS_SCHEMA).parquet(source)
-    last = closed.agg(F.max("hour_start")).first()[0]
-    if last is not None:  # compared as text, which the scan can filter by
-        later = later.where(F.col("date_str") >= (last + timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S"))
-    still_open = _hourly_label_stats(_with_event_time(later).dropDuplicates(["reading_id"]))
-    return closed.withColumn("closed", F.lit(True)).union(still_open.withColumn("closed", F.lit(False)))
-
-
-_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
-
-
-def _with_event_time(readings: DataFrame) -> DataFrame:
-    # Watermarks need an instant: read the zone-free event time as UTC through
-    # epoch seconds, so hours do not depend on the session time zone.
-    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), F.col("date_str").cast("timestamp_ntz"))
-    return with_nan_as_null(readings).withColumn("event_time", F.timestamp_seconds(seconds))
-
-
-def _hourly_label_stats(readings: DataFrame) -> DataFrame:
-    hour_start = F.timestamp_add("SECOND", F.unix_seconds(F.col("hour.start")), F.expr(_EPOCH))
-    return (
-        readings.where(F.col("category_a").isNotNull())
-        .groupBy(F.window("event_time", "1 hour").alias("hour"), "category_a")
-        .agg(F.count(F.lit(1)).alias("n_readings"), *stat_columns("value_a"))
-        .select(
-            hour_start.alias("hour_start"),
-            "category_a",
-            "n_readings",
-            "mean",
-            "std",
-            "min",
-            "max",
+    parts = _read_or_empty(spark, hours, _HOUR_PARTS)
+    group = Window.partitionBy("hour_start", "category_a")
+    # Deviations are taken from the merged mean: no large totals are subtracted.
+    overall = F.sum(F.col("n") * F.col("mean")).over(group) / F.sum("n").over(group)
+    squares = F.col("squares") + F.col("n") * F.pow(F.col("mean") - F.col("overall"), 2)
+    merged = (
+        parts.where("category_a is not null")
+        .withColumn("overall", F.when(F.sum("n").over(group) > 0, overall))
+        .groupBy("hour_start", "category_a")
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            nan_as_null(F.max("overall")).alias("mean"),
+            F.when(F.sum("n") > 1, nan_as_null(F.sqrt(F.sum(squares) / (F.sum("n") - 1)))).alias("std"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
         )
     )
+    newest = parts.agg((F.max("newest") - allowance).alias("watermark"))
+    return merged.crossJoin(F.broadcast(newest)).withColumn("closed", hour_end <= F.col("watermark")).drop("watermark")
+
+
+_HOUR_PARTS = (
+    "hour_start timestamp_ntz, category_a string, newest timestamp_ntz, n_readings long, n long, "
+    "mean double, squares double, min double, max double"
+)
 
 
 def rolling_features_stream(

@@ -12,6 +12,11 @@ from tablekit.streaming import readings_stream as rs
 from compare import assert_same, duckdb_result
 
 
+HOURLY_SQL = st.DISTINCT_READINGS + """SELECT date_trunc('hour', CAST(date_str AS TIMESTAMP)) AS hour_start, category_a,
+  count(*)::BIGINT AS n_readings, avg(value_a) AS mean, stddev_samp(value_a) AS std, min(value_a) AS min,
+  max(value_a) AS max FROM r WHERE category_a IS NOT NULL GROUP BY ALL"""
+
+
 def _split_feed(folder, target, parts):
     """Copy the readings, in stored order, into ``parts`` files (a feed arriving in pieces)."""
     table = pq.read_table(os.path.join(folder, "readings.parquet"))
@@ -78,11 +83,20 @@ def test_hourly_stats_close_hours(spark, feed_dirs, tmp_path):
     assert all(r.n_readings >= 1 for r in rows)
     assert got.select("hour_start", "category_a").distinct().count() == len(rows)
     assert {r.closed for r in rows} == {True, False}
-    # One batch holds the whole feed here, so no reading comes too late.
-    sql = st.DISTINCT_READINGS + """SELECT date_trunc('hour', CAST(date_str AS TIMESTAMP)) AS hour_start, category_a,
-      count(*)::BIGINT AS n_readings, avg(value_a) AS mean, stddev_samp(value_a) AS std, min(value_a) AS min,
-      max(value_a) AS max FROM r WHERE category_a IS NOT NULL GROUP BY ALL"""
-    assert_same(got.drop("closed"), duckdb_result(folder, sql), rel=1e-9)
+    assert_same(got.drop("closed"), duckdb_result(folder, HOURLY_SQL), rel=1e-9)
+
+
+def test_hourly_stats_count_late_readings(spark, odd_dir, tmp_path):
+    table = pq.read_table(os.path.join(odd_dir, "readings.parquet")).sort_by([("date_str", "descending")])
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    src.mkdir()
+    step = -(-table.num_rows // 4)
+    for part in range(4):  # newest first, and a second run for the last two files
+        pq.write_table(table.slice(part * step, step), src / f"part-{part}.parquet")
+        if part % 2:
+            got = rs.hourly_label_stats_stream(spark, str(src), out, max_files_per_trigger=1)
+    assert_same(got.drop("closed"), duckdb_result(odd_dir, HOURLY_SQL), rel=1e-9)
+    assert spark.read.parquet(f"{out}/late").count() > table.num_rows / 4
 
 
 def test_rolling_stream_matches_single_window(spark, feed_dirs, tmp_path):
