@@ -194,7 +194,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, model: LineModel) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``KEEP_SCORE`` or more, with all their columns."""
+    """The rows of ``docs`` whose text scores ``KEEP_SCORE`` or more, with all their columns. A
+    model that had nothing to learn from cannot tell texts apart, so it keeps every row."""
+    if not model.weights.any():
+        return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

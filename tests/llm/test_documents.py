@@ -238,6 +238,11 @@ def test_models_on_held_out_documents(spark, mid_dir):
     assert right > 0.95 * every
 
 
+def test_quality_without_labels_keeps_all(spark, docs):
+    labels = spark.createDataFrame([(-5, 1)], "doc_id long, quality int")
+    assert keep_good_documents(docs, train_line_model(docs, labels)).count() == docs.count()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
