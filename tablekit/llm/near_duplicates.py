@@ -96,8 +96,13 @@ def _describe(shingle_words: int, bands: int, rows: int):
                     pa.array(np.arange(len(texts) + 1, dtype=np.int32) * bands), pa.array(signed(key.ravel()))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:end], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), keys],
-                    names=["doc_id", "n_shingles", "set_digest", "bands"],
+                    [
+                        *(batch.column(c)[first:end] for c in ("doc_id", "text_hash")),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(digests, pa.binary()),
+                        keys,
+                    ],
+                    names=["doc_id", "text_hash", "n_shingles", "set_digest", "bands"],
                 )
 
     return run
@@ -134,7 +139,7 @@ def near_duplicate_groups(
     repeat a doc_id come back as often as they came. Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("doc_id is not null")
 
     def stored(df: DataFrame, kind: str) -> DataFrame:
         path = scratch_path(spark, f"near-duplicates-{kind}")
@@ -144,7 +149,7 @@ def near_duplicate_groups(
     described = stored(
         texts.mapInArrow(
             _describe(shingle_words, bands, rows),
-            "doc_id long, n_shingles long, set_digest binary, bands array<long>",
+            "doc_id long, text_hash long, n_shingles long, set_digest binary, bands array<long>",
         ),
         "signatures",
     )
@@ -153,21 +158,27 @@ def near_duplicate_groups(
     )
     # Two different sets reach the threshold only from this size on (4 at 80 %).
     smallest = -(-similarity_percent // (100 - similarity_percent)) if similarity_percent < 100 else 2**62
-    signed_up = described.where(F.col("n_shingles") >= smallest).join(
-        classes, F.col("doc_id") == F.col("class_id"), "left_semi"
-    )
-    members = signed_up.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")
-    )
+    # A doc_id may come with several texts, so sets are linked by a hash of their own.
+    set_id = F.xxhash64("set_digest").alias("id")
+    large = described.where(F.col("n_shingles") >= smallest)
+    holders = large.groupBy("set_digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    holders = stored(holders.select(set_id, "first.*"), "holders")
+    signed_up = large.join(holders, ["doc_id", "text_hash"]).dropDuplicates(["id"])
+    members = signed_up.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
-    links = _confirmed_links(texts, members, similarity_percent, shingle_words, stored)
-    groups = connected_components(links)
+    holders = holders.join(members.select("id").distinct(), "id", "left_semi")
+    held = texts.join(holders, ["doc_id", "text_hash"]).dropDuplicates(["id"]).select(F.col("id").alias("doc_id"), "text")
+    links = _confirmed_links(held, members, similarity_percent, shingle_words, stored)
+    groups = connected_components(links).join(classes.select(set_id, "class_id"), "id")
+    smallest_ids = groups.groupBy("component").agg(F.min("class_id").alias("smallest_id"))
+    groups = groups.join(smallest_ids, "component").select("id", F.col("smallest_id").alias("component"))
 
     found = (
         described.select("doc_id", "n_shingles", "set_digest")
         .join(classes, "set_digest", "left")
-        .join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
+        .withColumn("id", set_id)
+        .join(groups, "id", "left")
     )
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "class_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
@@ -178,9 +189,7 @@ def near_duplicate_groups(
 def _confirmed_links(texts, members, similarity_percent, shingle_words, stored) -> DataFrame:
     """Links (a, b) that join every group which all pairs inside the buckets would join."""
     sets = stored(
-        texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInArrow(_full_sets(shingle_words), "doc_id long, members array<long>"),
+        texts.mapInArrow(_full_sets(shingle_words), "doc_id long, members array<long>"),
         "sets",
     ).select(F.col("doc_id").alias("id"), "members")
 

@@ -243,6 +243,13 @@ def test_quality_without_labels_keeps_all(spark, docs):
     assert keep_good_documents(docs, train_line_model(docs, labels)).count() == docs.count()
 
 
+def test_near_duplicates_of_each_text_of_a_doc_id(spark):
+    one, two = prose(21, 60), prose(22, 60)
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (7, " ".join([*one, "more"])), (8, " ".join([*two, "more"]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 5)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
