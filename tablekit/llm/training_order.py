@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
+from tokenizers import Tokenizer
 
 from tablekit.llm.text_arrays import chunks, mix
 from tablekit.llm.token_ids import encoder, tokenizer_path, with_end_ids
@@ -79,6 +80,7 @@ class TokenShards:
     length: int
     shard_sequences: int
     key: int
+    id_bytes: int = 2
 
 
 def _streams(path: str, length: int, end_id: int):
@@ -112,7 +114,8 @@ def write_training_order(
 ) -> TokenShards:
     """Write the token ids of ``docs`` (text) below the new folder ``path`` in a shuffled order.
 
-    Ids are little-endian unsigned 16-bit integers; ``length`` of them and one zero form a record,
+    Ids are little-endian unsigned integers of 16 bits, or of 32 bits if the tokenizer's ids or
+    ``end_id`` need them; ``length`` of them and one zero form a record,
     and ``path``/shard=n holds one file of ``shard_sequences`` records (the last may hold fewer).
     Every document is followed by ``end_id``; null and empty texts give just that id, and repeated
     rows are written as often as they occur. Other columns are ignored.
@@ -122,7 +125,10 @@ def write_training_order(
     anything if a partition does not repeat its count.
     """
     spark = docs.sparkSession
-    stream = _streams(tokenizer or tokenizer_path(), length, end_id)
+    tokenizer = tokenizer or tokenizer_path()
+    stream = _streams(tokenizer, length, end_id)
+    highest = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values())
+    id_bytes = 2 if highest < 1 << 16 else 4
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(len(x) for x in stream(batches))
@@ -140,7 +146,7 @@ def write_training_order(
         for block in stream(batches):
             slots = slots_of(np.arange(at, at + len(block)), total, key)
             at += len(block)
-            raw = pa.array([x.tobytes() for x in block.astype("<u2")], pa.binary())
+            raw = pa.array([x.tobytes() for x in block.astype(f"<u{id_bytes}")], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(slots), raw], names=["slot", "ids"])
         if at != base[part] + counts[part]:
             raise RuntimeError(f"input partition {part} changed between two reads")
@@ -152,24 +158,23 @@ def write_training_order(
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("ids").cast("string"))
         .write.partitionBy("shard")
-        .option("lineSep", "\0\0")
+        .option("lineSep", "\0" * id_bytes)
         .text(path)
     )
-    return TokenShards(path, total, length, shard_sequences, key)
+    return TokenShards(path, total, length, shard_sequences, key, id_bytes)
 
 
 def read_training_order(spark: SparkSession, shards: TokenShards, first_slot: int = 0) -> DataFrame:
     """Sequences from ``first_slot`` on: slot, shard, sequence_id (their place in the input) and ids.
 
     Shards before it are not opened. A shard is read by one task, at ``shard_sequences`` times
-    2 * (length + 1) bytes.
+    id_bytes * (length + 1) bytes.
     """
-    width = 2 * (shards.length + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                table = np.frombuffer(content.as_buffer(), "<u2").reshape(-1, width // 2)[:, :-1]
+                table = np.frombuffer(content.as_buffer(), f"<u{shards.id_bytes}").reshape(-1, shards.length + 1)[:, :-1]
                 slots = shard * shards.shard_sequences + np.arange(len(table))
                 keep = slots >= first_slot
                 ids = [x.tobytes() for x in table[keep]]

@@ -243,6 +243,14 @@ def test_quality_without_labels_keeps_all(spark, docs):
     assert keep_good_documents(docs, train_line_model(docs, labels)).count() == docs.count()
 
 
+def test_training_order_keeps_large_ids(spark):
+    table = spark.createDataFrame([("one two",), (None,)], "text string").coalesce(1)
+    shards = write_training_order(table, scratch_path(spark, "test-order"), length=4, end_id=70_000)
+    rows = read_training_order(spark, shards).orderBy("sequence_id").collect()
+    ids = Tokenizer.from_file(tokenizer_path()).encode("one two", add_special_tokens=False).ids
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<u4")[: len(ids) + 2].tolist() == [*ids, 70_000, 70_000]
+
+
 def test_near_duplicates_of_each_text_of_a_doc_id(spark):
     one, two = prose(21, 60), prose(22, 60)
     rows = [(5, " ".join(one)), (5, " ".join(two)), (7, " ".join([*one, "more"])), (8, " ".join([*two, "more"]))]
