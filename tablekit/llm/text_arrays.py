@@ -91,11 +91,12 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + (((data >= 65) & (data <= 90)).astype(np.uint8) << 5)
 
 
-def words_of(texts: Texts, lower: bool = True) -> Words:
+def words_of(texts: Texts, lower: bool = True, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of all texts; ``gaps`` marks the byte values that part them."""
     data, offsets = texts.data, texts.offsets
     n = len(data)
     text = lower_ascii(data) if lower else data
-    gap = _SPACE[data]
+    gap = gaps[data]
     before = np.empty(n + 1, dtype=bool)
     before[0] = True
     before[1:] = gap
