@@ -93,23 +93,24 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def words_of(texts: Texts, lower: bool = True, gaps: np.ndarray = _SPACE) -> Words:
     """Words of all texts; ``gaps`` marks the byte values that part them."""
-    data, offsets = texts.data, texts.offsets
-    n = len(data)
-    text = lower_ascii(data) if lower else data
-    gap = gaps[data]
+    start, end = runs_of(texts, ~gaps[texts.data])
+    first = np.searchsorted(start, texts.offsets)
+    doc = np.repeat(np.arange(len(texts)), np.diff(first))
+    return Words(start, end, first, doc, hash_spans(lower_ascii(texts.data) if lower else texts.data, start, end))
+
+
+def runs_of(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the longest runs of marked bytes; a document's edge ends a run as well."""
+    n = len(texts.data)
     before = np.empty(n + 1, dtype=bool)
     before[0] = True
-    before[1:] = gap
+    before[1:] = ~inside
     after = np.empty(n + 1, dtype=bool)
-    after[:n] = gap
+    after[:n] = ~inside
     after[n] = True
-    before[offsets] = True  # a document's edge ends a word as well
-    after[offsets] = True
-    start = np.flatnonzero(before[:n] & ~gap)
-    end = np.flatnonzero(after[1:] & ~gap) + 1
-    first = np.searchsorted(start, offsets)
-    doc = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(start, end, first, doc, hash_spans(text, start, end))
+    before[texts.offsets] = True
+    after[texts.offsets] = True
+    return np.flatnonzero(before[:n] & inside), np.flatnonzero(after[1:] & inside) + 1
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
