@@ -88,7 +88,7 @@ class IntervalIndex:
         """``best`` (ids, scores), joined by this block's documents if they are among the k best."""
         low = self._find(terms, np.zeros(1, np.int64))
         high = self._find(terms, np.full(1, len(self.ids)))
-        while len(low):
+        while len(low) and len(self.doc):
             top = self._largest(low, high)
             share = np.where(high > low, self.share[top], 0)
             bound = share.sum(axis=1)
