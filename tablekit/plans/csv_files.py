@@ -1,72 +1,104 @@
-"""CSV files on storage: read with inferred or declared types, narrow, write.
-
-The same rules as for uploaded files apply (:mod:`tablekit.plans.uploads`):
-missing-value markers (empty, NA, N/A, null, NaN, None) become null before
-types are settled; a column is boolean when every value is True/False (any
-case), else bigint when every value is a 64-bit integer, else double when every
-value is a number, else string, and double when it has no values.  Declared
-types override inference per column, so codes such as ``007`` declared as
-string keep their leading zeros.
-
-Inference is one aggregate over the file's cells (one row per column comes
-back to the driver); the file itself is read and cast in parallel.
+"""CSV files on storage: read with inferred or declared types, narrow, write, add features.
+
+Files of any size are read by many tasks (:mod:`tablekit.sources.csv_records`).  Missing-value
+markers (empty, NA, N/A, null, NaN, None) become null before types are settled; a column is
+boolean when every value is True/False (any case), else bigint when every value is a 64-bit
+integer, else double when every value is a decimal number, inf or -inf, else string, and double
+when it has no values.  Text with edge spaces is no number.  Declared types override inference per
+column, so codes such as ``007`` declared as string keep their leading zeros.
 """
 
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.plans.uploads import DECLARED_TYPES, column_type_stats, inferred_type, narrowed_type
+from tablekit.operators.narrowing import narrowest_int_type
+from tablekit.operators.profile import capped_distinct
+from tablekit.operators.rolling import rolling_features, zscore
+from tablekit.plans.uploads import CATEGORY_THRESHOLD, DECLARED_TYPES
+from tablekit.sources.csv_records import field, read_csv_records
 from tablekit.sources.csv_text import null_if_marker
 from tablekit.sources.files import write_csv, write_parquet
 
+_INTEGER = "^[+-]?[0-9]+$"
+_NUMBER = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-?inf)$"
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Every column of a CSV file (or folder) as text, missing markers as null.
 
-    Quoted fields may span lines and hold doubled quotes; edge spaces are kept.
-    A file whose fields never span lines can be read with ``multi_line=False``:
-    it is then split over many tasks, else one task reads it whole.
-    """
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    return raw.select(*[null_if_marker(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+class CsvColumn(NamedTuple):
+    """A header column, how much it holds, and the types chosen for it."""
+
+    column_name: str
+    position: int
+    n_records: int
+    n_missing: int
+    read_type: str
+    narrowed_type: str
+
+
+def own_names(names: list[str]) -> list[str]:
+    """Names that tables can tell apart: one that comes again, whatever its case, gets .1, .2 and so on."""
+    given: list[str] = []
+    for name in names:
+        again, own = 0, name
+        while own.lower() in {n.lower() for n in given}:
+            again += 1
+            own = f"{name}.{again}"
+        given.append(own)
+    return given
+
+
+def read_csv_text(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header of a CSV file (or folder), and its columns as text under :func:`own_names`,
+    missing markers as null.  Edge spaces, case and line breaks inside fields are kept."""
+    names, records = read_csv_records(spark, path)
+    return names, records.select(*[null_if_marker(field(n)).alias(name) for n, name in enumerate(own_names(names))])
 
 
-def csv_type_plan(text: DataFrame, declared: dict[str, str] | None = None) -> list[tuple[str, str, str]]:
-    """(column, read type, narrowed type) for every column of a text frame.
+def csv_type_plan(names: list[str], text: DataFrame, declared: dict[str, str] | None = None) -> list[CsvColumn]:
+    """The types for every column of a text frame, from one aggregate and, for text, a count of
+    distinct values that stops at the limit for categories.
 
-    ``declared`` maps column names to declared types (``int8`` ... ``float64``,
-    ``bool``, ``string``), which replace the inferred read type.
+    ``declared`` maps header names to declared types (``int8`` ... ``float64``, ``bool``,
+    ``string``), which replace the inferred ones.
     """
     declared = declared or {}
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
-            for i, c in enumerate(text.columns)
+    stats = [F.count(F.lit(1)).alias("records")]
+    for n, name in enumerate(text.columns):
+        v = F.col(f"`{name}`")
+        whole = F.when(v.rlike(_INTEGER), v.try_cast("bigint"))
+        stats += [
+            F.count(v).alias(f"values{n}"),
+            F.count_if(F.lower(v).isin("true", "false")).alias(f"booleans{n}"),
+            F.count(whole).alias(f"integers{n}"),
+            F.count_if(v.rlike(_NUMBER)).alias(f"numbers{n}"),
+            F.min(whole).alias(f"low{n}"),
+            F.max(whole).alias(f"high{n}"),
         ]
-    )
-    cells = text.select(F.lit(0).cast("long").alias("upload_id"), F.inline(entries))
-    stats = column_type_stats(cells)
-    typed = stats.withColumn("read_type", inferred_type(stats))
-    typed = typed.withColumn("narrowed_type", narrowed_type(F.col("read_type")))
-    found = {r["column_name"]: (r["read_type"], r["narrowed_type"]) for r in typed.collect()}
+    found = text.agg(*stats).first()
+
+    def read_type(n: int) -> str:
+        for kind, count in (("double", 0), ("boolean", found[f"booleans{n}"]), ("bigint", found[f"integers{n}"]), ("double", found[f"numbers{n}"])):
+            if found[f"values{n}"] == count:
+                return kind
+        return "string"
+
+    read = [read_type(n) for n in range(len(names))]
+    plain = text.toDF(*[f"c{n}" for n in range(len(names))])
+    texts = [f"c{n}" for n, kind in enumerate(read) if kind == "string" and names[n] not in declared]
+    few = {r["column_name"] for r in capped_distinct(plain, texts, CATEGORY_THRESHOLD).collect() if r["n_distinct"] is not None} if texts else set()
     plan = []
-    for c in text.columns:
-        read, narrow = found.get(c, ("double", "float"))
-        if c in declared:
-            read = narrow = DECLARED_TYPES[declared[c]]
-        plan.append((c, read, narrow))
+    for n, name in enumerate(names):
+        kind = read[n]
+        narrow = {"double": "float", "string": "category" if f"c{n}" in few else "string"}.get(kind, kind)
+        if kind == "bigint":
+            narrow = narrowest_int_type(found[f"low{n}"], found[f"high{n}"], kind)
+        if name in declared:
+            kind = narrow = DECLARED_TYPES[declared[name]]
+        plan.append(CsvColumn(name, n, found["records"], found["records"] - found[f"values{n}"], kind, narrow))
     return plan
 
 
@@ -83,14 +115,12 @@ def _as_type(c: str, t: str) -> Column:
     return F.when(v.isNotNull() & typed.isNull(), F.raise_error(problem).cast(t)).otherwise(typed)
 
 
-def read_csv_file(
-    spark: SparkSession, path: str, declared: dict[str, str] | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_csv_file(spark: SparkSession, path: str, declared: dict[str, str] | None = None) -> DataFrame:
     """A CSV file with inferred (or declared) column types.  Reading a value that does not
     fit its declared type fails and names the column and the value."""
-    text = read_csv_text(spark, path, multi_line)
-    plan = csv_type_plan(text, declared)
-    return text.select(*[_as_type(c, read).alias(c) for c, read, _ in plan])
+    names, text = read_csv_text(spark, path)
+    plan = csv_type_plan(names, text, declared)
+    return text.select(*[_as_type(own, c.read_type).alias(own) for own, c in zip(text.columns, plan)])
 
 
 def default_output_path(input_path: str) -> str:
@@ -104,21 +134,43 @@ def optimize_csv_file(
     output_path: str | None = None,
     declared: dict[str, str] | None = None,
     output_format: str = "parquet",
-    multi_line: bool = True,
-) -> list[tuple[str, str, str]]:
+) -> list[CsvColumn]:
     """Read a CSV file, narrow every column's type and write the narrowed table.
 
     Floats become 32-bit, integers the narrowest signed type holding them,
     low-cardinality text stays text (Parquet dictionary-encodes it).  The output
-    (default ``<stem>_optimized``) is Parquet, which keeps the narrow types, or
-    CSV.  Returns the type plan.
+    (default ``<stem>_optimized``, replaced if it exists) is Parquet, which keeps
+    the narrow types, or CSV.  Returns the type plan.
     """
-    text = read_csv_text(spark, input_path, multi_line)
-    plan = csv_type_plan(text, declared)
-    out = text.select(*[_as_type(c, narrow).alias(c) for c, _, narrow in plan])
+    names, text = read_csv_text(spark, input_path)
+    plan = csv_type_plan(names, text, declared)
+    out = text.select(*[_as_type(own, c.narrowed_type).alias(own) for own, c in zip(text.columns, plan)])
     target = output_path or default_output_path(input_path)
     if output_format == "csv":
         write_csv(out, target)
     else:
         write_parquet(out, target)
     return plan
+
+
+def csv_trailing_features(spark: SparkSession, path: str, value: str, keep: dict[str, str], window: int = 1000) -> DataFrame:
+    """Trailing statistics and changes of one column of CSV files without a time column.
+
+    The order is that of the files' names and of the records in them; frames and lags reach back
+    into earlier files.  Returns file_name, record_no, row_id, the columns ``keep`` (name to type),
+    ``value``, rolling_mean, rolling_std (0 stored as 1), z_score, lag_1 and diff_1.
+    """
+    names, records = read_csv_records(spark, path)
+    typed = {**keep, value: "double"}
+    columns = [null_if_marker(field(names.index(name))).cast(kind).alias(name) for name, kind in typed.items()]
+    rows = records.select("file_name", "record_no", "row_id", *columns)
+    rolled = rolling_features(rows, value, "row_id", window, lags=(1,))
+    rolled = rolled.withColumn("rolling_std", F.when(F.col("rolling_std") == 0, 1.0).otherwise(F.col("rolling_std")))
+    return rolled.select(
+        *rows.columns,
+        "rolling_mean",
+        "rolling_std",
+        zscore(value, "rolling_mean", "rolling_std").alias("z_score"),
+        "lag_1",
+        (F.col(value) - F.col("lag_1")).alias("diff_1"),
+    )

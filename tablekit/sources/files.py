@@ -38,8 +38,11 @@ def _double_text(c: str):
     )
 
 
-def write_csv(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Overwrite ``path`` with a CSV folder, one header line per file.
+def write_csv(
+    df: DataFrame, path: str, max_records_per_file: int | None = None, partition_by: str | None = None
+) -> None:
+    """Overwrite ``path`` with a CSV folder, one header line per file, in a folder of its own for
+    each value of ``partition_by`` if given.
 
     Row order is kept across files when ``df`` is sorted: Spark's range-sorted
     output partitions are written as part files whose names follow the order.
@@ -53,6 +56,8 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int | None = None)
     writer = out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", "").option("nullValue", "")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     writer.csv(path)
 
 

@@ -1,8 +1,12 @@
 """CSV files on storage: inferred and declared types, markers, quoting, narrowing."""
 
+import csv
+import random
+
 import pytest
 
-from tablekit.plans.csv_files import default_output_path, optimize_csv_file, read_csv_file
+from tablekit.plans.csv_files import csv_trailing_features, default_output_path, optimize_csv_file, read_csv_file
+from tablekit.sources.csv_records import read_csv_records
 from tablekit.sources.synthetic import synthetic_typed_readings
 
 # Made-up file for the test: quoted fields with commas, quotes and a line break,
@@ -45,7 +49,10 @@ def test_declared_text_keeps_leading_zeros(spark, tmp_path):
 
 def test_optimize_file_narrows_and_writes(spark, tmp_path):
     src = _write(tmp_path)
-    plan = {c: (r, n) for c, r, n in optimize_csv_file(spark, src)}
+    found = optimize_csv_file(spark, src)
+    assert [c.position for c in found] == list(range(7)) and {c.n_records for c in found} == {4}
+    assert [c.n_missing for c in found] == [0, 1, 0, 1, 0, 1, 4]
+    plan = {c.column_name: (c.read_type, c.narrowed_type) for c in found}
     assert plan["id"] == ("bigint", "tinyint") and plan["code"] == ("bigint", "smallint")
     assert plan["ratio"] == ("double", "float") and plan["label"] == ("string", "category")
     out = spark.read.parquet(default_output_path(src))
@@ -64,11 +71,70 @@ def test_value_outside_its_declared_type_fails(spark, tmp_path):
         read_csv_file(spark, _write(tmp_path), declared={"code": "int8"}).collect()
 
 
-def test_split_reading_gives_the_same_rows(spark, tmp_path):
-    path = tmp_path / "plain.csv"
-    path.write_text("id,label\n" + "".join(f'{n},"a, {n}"\n' for n in range(500)), encoding="utf-8")
-    split = read_csv_file(spark, str(path), multi_line=False)
-    assert sorted(split.collect()) == sorted(read_csv_file(spark, str(path)).collect())
+# Made-up fields with everything that quotes can hold.
+FIELDS = ["a", 'b "x" y', " pad ", "two\nlines", 'three\n\n"q"\n,lines', "", "é,ü", 'in"ner', '"', "\n", '",\n"', "x" * 99]
+
+
+@pytest.mark.parametrize("split", [997, 20_000, 128_000_000])
+def test_records_keep_their_order_for_any_split_size(spark, tmp_path, split):
+    pick, want = random.Random(5), []
+    for name, end in (("b.csv", "\r\n"), ("a 1.csv", "\n"), ("c.csv", "\n")):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as out:
+            writer = csv.writer(out, lineterminator=end)
+            writer.writerow(["x", "y", "n"])
+            writer.writerows([pick.choice(FIELDS), pick.choice(FIELDS), n] for n in range(0 if name == "c.csv" else 900))
+    for name in ("a 1.csv", "b.csv"):
+        with open(tmp_path / name, newline="", encoding="utf-8") as file:
+            want += [(name, n, len(want) + n, row) for n, row in enumerate(list(csv.reader(file))[1:])]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    spark.conf.set("spark.sql.files.openCostInBytes", 10)
+    try:
+        names, records = read_csv_records(spark, str(tmp_path))
+        assert names == ["x", "y", "n"]
+        assert sorted((tuple(r) for r in records.collect()), key=lambda r: r[2]) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_blank_lines_count_only_in_a_single_column(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("x\n1\n\n3\n")
+    (tmp_path / "two.csv").write_text("x,y\n\n1,2\n\n3\n")
+    assert [r.x for r in read_csv_file(spark, str(tmp_path / "one.csv")).collect()] == [1, None, 3]
+    assert [tuple(r) for r in read_csv_file(spark, str(tmp_path / "two.csv")).collect()] == [(1, 2), (3, None)]
+
+
+def test_headers_keep_their_names(spark, tmp_path):
+    (tmp_path / "names.csv").write_text("A,a,b,b,x.y\n1,2,3, 4 ,inf\n")
+    found = optimize_csv_file(spark, str(tmp_path / "names.csv"))
+    assert [(c.column_name, c.narrowed_type) for c in found] == [
+        ("A", "tinyint"), ("a", "tinyint"), ("b", "tinyint"), ("b", "category"), ("x.y", "float")
+    ]
+    written = spark.read.parquet(str(tmp_path / "names_optimized"))
+    assert written.columns == ["A", "a.1", "b", "b.1", "x.y"] and tuple(written.first()) == (1, 2, 3, " 4 ", float("inf"))
+
+
+def test_files_that_cannot_be_read(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        optimize_csv_file(spark, str(tmp_path / "missing.csv"))
+    (tmp_path / "empty.csv").write_text("")
+    with pytest.raises(ValueError, match="no header"):
+        read_csv_file(spark, str(tmp_path / "empty.csv"))
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "1.csv").write_text("x\n1\n")
+    (tmp_path / "a" / "2.csv").write_text("y\n1\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv_file(spark, str(tmp_path / "a"))
+
+
+def test_features_follow_the_order_of_files(spark, tmp_path):
+    (tmp_path / "2.csv").write_text("v,id\n5,3\n,4\n")
+    (tmp_path / "1.csv").write_text("v,id\n1,9\n1,8\n")
+    found = csv_trailing_features(spark, str(tmp_path), "v", {"id": "int"}, window=3).orderBy("row_id").collect()
+    assert [(r.file_name, r.record_no, r.id, r.rolling_mean, r.lag_1, r.diff_1) for r in found] == [
+        ("1.csv", 0, 9, 1, None, None), ("1.csv", 1, 8, 1, 1, 0), ("2.csv", 0, 3, pytest.approx(7 / 3), 1, 4), ("2.csv", 1, 4, 3, 5, None)
+    ]
+    assert [r.rolling_std for r in found][:2] == [None, 1] and found[1].z_score == 0
 
 
 def test_typed_generator(spark):
