@@ -37,35 +37,41 @@ WHERE CAST(date_str AS TIMESTAMP) < installed_at
 )
 
 
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Neighbouring readings of a source in different seconds: source_id, previous_reading_id,
+    next_reading_id, gap_start, gap_end, gap_seconds.
+
+    Each source's second is first reduced to its smallest and largest reading_id, which also
+    absorbs repeated deliveries. Neighbours are then found within each source and day, at most
+    86,400 rows, and across days from each day's first and last second.
+    """
+    seconds = readings.where("source_id is not null").groupBy("source_id", "date_str")
+    seconds = seconds.agg(F.min("reading_id").alias("first"), F.max("reading_id").alias("last"))
+    seconds = seconds.select("source_id", F.substring("date_str", 1, 10).alias("day"), F.struct("date_str", "first", "last").alias("at"))
+    pairs = seconds.select("source_id", F.lag("at").over(Window.partitionBy("source_id", "day").orderBy("at")).alias("before"), "at")
+    days = seconds.groupBy("source_id", "day").agg(F.min("at").alias("at"), F.max("at").alias("end"))
+    earlier = F.lag("end").over(Window.partitionBy("source_id").orderBy("day"))
+    return pairs.union(days.select("source_id", earlier, "at")).where("before is not null").select(
+        "source_id",
+        F.col("before.last").alias("previous_reading_id"),
+        F.col("at.first").alias("next_reading_id"),
+        F.col("before.date_str").cast("timestamp_ntz").alias("gap_start"),
+        F.col("at.date_str").cast("timestamp_ntz").alias("gap_end"),
+    ).withColumn("gap_seconds", F.expr("timestampdiff(SECOND, gap_start, gap_end)"))
+
+
 def silent_stretches(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbouring readings of a source further apart than its data owner tolerates.
 
     The tolerated silence is the source's sampling interval times the owner's multiple;
-    sources without one are not checked. Neighbours are found within each source and day, and
-    across days from each day's first and last reading, so a busy source spreads over many tasks.
+    sources without one are not checked.
     """
     limits = read_table(spark, folder, GAP_LIMITS).where("gap_multiple is not null").join(
         read_table(spark, folder, SOURCES), "source_id"
     )
     limits = limits.select("source_id", F.expr("cast(sampling_seconds as long) * gap_multiple").alias("limit_seconds"))
-    r = join_checked(load_distinct_readings(spark, folder, ["source_id", "date_str"]), limits, "source_id", "inner")
-    r = r.select(
-        "source_id", "limit_seconds", F.substring("date_str", 1, 10).alias("day"), F.struct("date_str", "reading_id").alias("at")
-    )
-    within = Window.partitionBy("source_id", "day").orderBy("at")
-    pairs = r.select("source_id", "limit_seconds", F.lag("at").over(within).alias("before"), "at")
-    days = r.groupBy("source_id", "limit_seconds", "day").agg(F.min("at").alias("at"), F.max("at").alias("last"))
-    earlier = F.lag("last").over(Window.partitionBy("source_id").orderBy("day"))
-    pairs = pairs.union(days.select("source_id", "limit_seconds", earlier, "at")).where("before is not null")
-    found = pairs.select(
-        "source_id",
-        F.col("before.reading_id").alias("previous_reading_id"),
-        F.col("at.reading_id").alias("next_reading_id"),
-        F.col("before.date_str").cast("timestamp_ntz").alias("gap_start"),
-        F.col("at.date_str").cast("timestamp_ntz").alias("gap_end"),
-        "limit_seconds",
-    ).withColumn("gap_seconds", F.expr("timestampdiff(SECOND, gap_start, gap_end)"))
-    return found.where("gap_seconds > limit_seconds").select(
+    gaps = reading_gaps(load_readings(spark, folder).select("reading_id", "source_id", "date_str"))
+    return join_checked(gaps, limits, "source_id", "inner").where("gap_seconds > limit_seconds").select(
         "source_id", "previous_reading_id", "next_reading_id", "gap_start", "gap_end", "gap_seconds", "limit_seconds"
     )
 
