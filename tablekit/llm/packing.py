@@ -23,8 +23,10 @@ from tablekit.llm.token_ids import encoder, tokenizer_path, with_end_ids
 from tablekit.sources.tables import read_table
 from tablekit.workspace import scratch_path
 
-UNIT = 8
-"""Lengths are counted in steps of this many tokens, rounded up."""
+UNITS = 256
+"""A sequence is measured in about this many units of equal length."""
+SHORT_LENGTH = 64
+"""Up to this many tokens, pieces of one length are packed in bundles that fill whole units."""
 RANKED_ROWS = 200_000
 """Pieces ranked by one task, about."""
 
@@ -154,17 +156,30 @@ def pack_documents(
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "packing-pieces")
+    unit = max(1, capacity // UNITS)
+    kind = f"if(length <= {SHORT_LENGTH}, length, {SHORT_LENGTH} + ceil(length / {unit}))"
     docs.select("doc_id", "text").mapInArrow(
         _pieces(tokenizer or tokenizer_path(), capacity, end_id),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long",
-    ).withColumn("size", F.ceil(F.col("length") / UNIT).cast("int")).write.parquet(path)
+    ).withColumn("kind", F.expr(kind).cast("int")).write.parquet(path)
     pieces = spark.read.parquet(path)
 
-    histogram = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}  # capacity / UNIT rows at most
-    demand = np.zeros(-(-capacity // UNIT), np.int64)
-    for size, count in histogram.items():
-        demand[size - 1] = count
-    deal = []  # for each length: ranks low to high - 1 go to the sequences from base on, ``each`` to one
+    demand = np.zeros(capacity // unit, np.int64)
+    items = []  # for each kind: ranks low_rank to high_rank - 1 are items of ``size`` units, ``bundle`` ranks to one
+
+    def demand_items(kind: int, low: int, high: int, bundle: int, size: int) -> None:
+        size = min(size, len(demand))
+        if low < high:
+            items.append((kind, low, high, bundle, size, int(demand[size - 1])))
+            demand[size - 1] += (high - low) // bundle
+
+    for kind, count in pieces.groupBy("kind").count().collect():  # a row for each unit and each short length
+        if kind > SHORT_LENGTH:
+            demand_items(kind, 0, count, 1, kind - SHORT_LENGTH)
+        else:  # as many pieces as a unit has tokens fill as many units as a piece has tokens
+            demand_items(kind, 0, count - count % unit, unit, kind)
+            demand_items(kind, count - count % unit, count, 1, -(-kind // unit))
+    deal = []  # for each size: items low to high - 1 go to the sequences from base on, ``each`` to one
     ranked, base = np.zeros(len(demand), np.int64), 0
     for pattern, copies in solve_patterns(demand):
         for k in np.flatnonzero(pattern).tolist():
@@ -174,17 +189,22 @@ def pack_documents(
         base += copies
     deal_table = F.broadcast(spark.createDataFrame(deal, "size int, low long, high long, each long, base long"))
 
-    groups = int(demand.sum()) // RANKED_ROWS + 1
+    kinds = "kind int, low_rank long, high_rank long, bundle long, size int, first_item long"
+    item_table = F.broadcast(spark.createDataFrame(items, kinds))
+
+    groups = pieces.count() // RANKED_ROWS + 1
     by_group = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = by_group.groupBy("size", "part").count().select(
-        "size", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")
+    before = Window.partitionBy("kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = by_group.groupBy("kind", "part").count().select(
+        "kind", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")
     )
-    within = F.row_number().over(Window.partitionBy("size", "part").orderBy("doc_id", "start"))
-    ranks = by_group.withColumn("place", within).join(offsets, ["size", "part"])
+    within = F.row_number().over(Window.partitionBy("kind", "part").orderBy("doc_id", "start"))
+    ranks = by_group.withColumn("place", within).join(offsets, ["kind", "part"])
     ranks = ranks.withColumn("rank", F.col("earlier") + F.col("place") - 1)
-    placed = ranks.join(deal_table, "size").where("rank >= low and rank < high")
-    placed = placed.withColumn("sequence_id", F.expr("base + (rank - low) div each"))
+    placed = ranks.join(item_table, "kind").where("rank >= low_rank and rank < high_rank")
+    placed = placed.withColumn("item", F.expr("first_item + (rank - low_rank) div bundle"))
+    placed = placed.join(deal_table, "size").where("item >= low and item < high")
+    placed = placed.withColumn("sequence_id", F.expr("base + (item - low) div each"))
     earlier = (
         Window.partitionBy("sequence_id")
         .orderBy(F.desc("length"), "doc_id", "start", "rank")

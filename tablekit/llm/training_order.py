@@ -26,6 +26,7 @@ from tablekit.workspace import scratch_path
 
 LENGTH = 2048
 SHARD_SEQUENCES = 2048
+MOST_TASKS = 50_000
 ROUNDS = 4
 
 
@@ -120,9 +121,8 @@ def write_training_order(
     Every document is followed by ``end_id``; null and empty texts give just that id, and repeated
     rows are written as often as they occur. Other columns are ignored.
 
-    Texts are encoded twice, to count the sequences of each input partition and to write them;
-    that costs less than keeping all ids in between. The second pass fails rather than write
-    anything if a partition does not repeat its count.
+    Texts are encoded once. Their sequences wait in the shared folder, numbered within their input
+    partition, until all are counted and each one's slot is known.
     """
     spark = docs.sparkSession
     tokenizer = tokenizer or tokenizer_path()
@@ -130,31 +130,35 @@ def write_training_order(
     highest = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values())
     id_bytes = 2 if highest < 1 << 16 else 4
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(x) for x in stream(batches))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [total]})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, at = TaskContext.get().partitionId(), 0
+        for block in stream(batches):
+            raw = pa.array([x.tobytes() for x in block.astype(f"<u{id_bytes}")], pa.binary())
+            places = pa.array(np.arange(at, at + len(block)))
+            at += len(block)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(block), part)), places, raw], names=["part", "place", "ids"])
 
-    texts = docs.select("text")
-    counts = {r["part"]: r["n"] for r in texts.mapInArrow(count, "part long, n long").collect()}  # a row per partition
+    waiting = scratch_path(spark, "token-sequences")
+    encoded = docs.select("text").mapInArrow(encode, "part long, place long, ids binary")
+    encoded.write.option("compression", "zstd").parquet(waiting)
+    encoded = spark.read.parquet(waiting)
     base, total = {}, 0
-    for part in sorted(counts):
-        base[part], total = total, total + counts[part]
+    for part, count in sorted(tuple(r) for r in encoded.groupBy("part").count().collect()):  # a row per partition
+        base[part], total = total, total + count
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        at = base[part]
-        for block in stream(batches):
-            slots = slots_of(np.arange(at, at + len(block)), total, key)
-            at += len(block)
-            raw = pa.array([x.tobytes() for x in block.astype(f"<u{id_bytes}")], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(slots), raw], names=["slot", "ids"])
-        if at != base[part] + counts[part]:
-            raise RuntimeError(f"input partition {part} changed between two reads")
+        for batch in batches:
+            first = np.array([base[part] for part in batch.column("part").to_pylist()], np.int64)
+            slots = slots_of(first + batch.column("place").to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("ids")], names=["slot", "ids"])
 
+    # Every task writes a range of slots, one shard or a few in a row.
+    shards = max(total - 1, 0) // shard_sequences + 1
+    together = shards // MOST_TASKS + 1
     (
-        texts.mapInArrow(place, "slot long, ids binary")
+        encoded.mapInArrow(place, "slot long, ids binary")
         .withColumn("shard", F.expr(f"slot div {shard_sequences}"))
-        .repartition(total // shard_sequences + 1, "shard")
+        .repartitionById(-(-shards // together), F.expr(f"cast(shard div {together} as int)"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("ids").cast("string"))
         .write.partitionBy("shard")

@@ -79,6 +79,13 @@ class ImpactIndex:
         return self.ids[possible][best], exact[best]
 
 
+def _each_once(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One vector for each id, the first in order of components."""
+    order = np.lexsort((*vectors.T[::-1], ids))
+    first = order[np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))]
+    return ids[first], vectors[first]
+
+
 def _search_block(k: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
@@ -86,8 +93,9 @@ def _search_block(k: int):
             a, b = integer_components(vectors["embedding"]), integer_components(queries["embedding"])
             width = max(a.shape[1], b.shape[1])
             a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
-            index = ImpactIndex(vectors["vec_id"].to_numpy(), a)
-            for own, query in zip(queries["vec_id"].to_pylist(), b):
+            (ids, a), (own_ids, b) = _each_once(vectors["vec_id"].to_numpy(), a), _each_once(queries["vec_id"].to_numpy(), b)
+            index = ImpactIndex(ids, a)
+            for own, query in zip(own_ids.tolist(), b):
                 ids, scores = index.search(own, query, k)
                 found.append((np.full(len(ids), own), ids, scores))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
@@ -103,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     scores go to the smaller vec_id, a query never finds its own vec_id, and all others are
     returned if there are fewer than ``k``. Null vectors, vectors with a null or non-finite
     component and rows without vec_id take no part; a shorter vector counts as padded with
-    zeros. Other columns are ignored.
+    zeros. A vec_id that comes again counts once, with the vector that is first in order. Other columns are ignored.
 
     Queries and vectors meet in blocks of bounded size, so every vector is sent once for each
     block of queries.

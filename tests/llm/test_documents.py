@@ -274,3 +274,17 @@ def test_empty_tables(spark):
     assert nearest_vectors(vectors, vectors).count() == 0
     shards = write_training_order(docs, scratch_path(spark, "test-order"))
     assert shards.sequences == 0 and read_training_order(spark, shards).count() == 0
+
+
+@pytest.mark.parametrize(("size", "capacity", "most"), [(9, 2048, 5), (48, 100, 500), (56, 100, 1000)])
+def test_short_texts_fill_their_sequences(spark, size, capacity, most):
+    table = spark.createDataFrame([(n, "a " * (size - 1)) for n in range(1000)], "doc_id long, text string")
+    found = pack_documents(table, capacity=capacity).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert len(found) <= most and max(r[1] for r in found) <= capacity
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(n, [n / 256, 1.0]) for n in range(9)] + [(8, [8 / 256, 1.0])] * 3 + [(7, [7 / 256, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id = 8"), k=4).orderBy("rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id) for r in found] == [(8, n, 8 - n) for n in range(1, 5)]
