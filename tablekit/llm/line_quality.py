@@ -27,6 +27,7 @@ TRAIN_DOC_BYTES = 100_000
 KEEP_SCORE = 0.7
 
 # Kinds of bytes; the line's features are how often one kind follows another.
+LINES_AT_ONCE = 4_096
 _KINDS = 12
 _KIND = np.full(256, 11, np.int32)  # other control bytes
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 0, 1, 2, 3
@@ -44,7 +45,9 @@ class Lines:
     first: np.ndarray
 
 
-def lines_of(texts: Texts) -> Lines:
+def lines_of(texts: Texts, weights: np.ndarray | None = None) -> Lines:
+    """The lines of all texts; with ``weights``, only the weighted sums of their features are kept,
+    so that memory does not grow with the number of features of every line."""
     data, offsets = texts.data, texts.offsets
     n = len(data)
     breaks = np.flatnonzero(data == 10) + 1
@@ -53,24 +56,30 @@ def lines_of(texts: Texts) -> Lines:
     # A break that ends a document opens an empty last line there, before the next document.
     first = first - np.isin(offsets[:-1], breaks) * (offsets[:-1] > 0)
     first = np.append(first, len(start))
-    size = np.diff(np.append(start, n))
-    line = np.repeat(np.arange(len(start)), size)
-    kind = _KIND[data]
-    inside = np.flatnonzero(line[1:] == line[:-1]) if n else np.zeros(0, np.int64)
-    pairs = np.bincount(
-        line[inside] * _KINDS**2 + kind[inside] * _KINDS + kind[inside + 1], minlength=len(start) * _KINDS**2
-    ).reshape(len(start), -1)
+    end = np.append(start[1:], n)
+    size = end - start
     words = words_of(texts)
-    where = line[words.start] if n else np.zeros(0, np.int64)
+    where = np.searchsorted(start, words.start, side="right") - 1
     count = np.bincount(where, minlength=len(start))
-    features = np.empty((len(start), _FEATURES), np.float32)
-    features[:, : _KINDS**2] = pairs / np.maximum(size, 1)[:, None]
-    features[:, -5] = 1
-    features[:, -4] = np.log1p(size) / 8
-    features[:, -3] = size / np.maximum(count, 1) / 20
-    for column, step in ((-2, 1), (-1, 2)):  # words that repeat the one before, or the one before that
-        again = (words.hash[step:] == words.hash[:-step]) & (where[step:] == where[:-step])
-        features[:, column] = np.bincount(where[step:][again], minlength=len(start)) / np.maximum(count, 1)
+    again = []  # words that repeat the one before, or the one before that
+    for step in (1, 2):
+        same = (words.hash[step:] == words.hash[:-step]) & (where[step:] == where[:-step])
+        again.append(np.bincount(where[step:][same], minlength=len(start)) / np.maximum(count, 1))
+    parts = []
+    for low in range(0, len(start), LINES_AT_ONCE):
+        own = slice(low, low + LINES_AT_ONCE)
+        rows = len(start[own])
+        line, kind = np.repeat(np.arange(rows), size[own]), _KIND[data[start[low] : end[own][-1]]]
+        inside = np.flatnonzero(line[1:] == line[:-1])
+        pairs = line[inside] * _KINDS**2 + kind[inside] * _KINDS + kind[inside + 1]
+        features = np.empty((rows, _FEATURES), np.float32)
+        features[:, : _KINDS**2] = np.bincount(pairs, minlength=rows * _KINDS**2).reshape(rows, -1) / np.maximum(size[own], 1)[:, None]
+        features[:, -5] = 1
+        features[:, -4] = np.log1p(size[own]) / 8
+        features[:, -3] = size[own] / np.maximum(count[own], 1) / 20
+        features[:, -2], features[:, -1] = again[0][own], again[1][own]
+        parts.append(features if weights is None else features @ weights)
+    features = np.concatenate(parts) if parts else np.zeros((0, _FEATURES if weights is None else 3), np.float32)
     return Lines(features, (size + 1).astype(float), first)
 
 
@@ -99,18 +108,19 @@ class LineModel:
     weights: np.ndarray  # own features, those of the line before, those of the line after
     stay: float
 
-    def line_scores(self, lines: Lines) -> np.ndarray:
-        own, before, after = (lines.features @ self.weights).T.astype(float)
+    def line_scores(self, sums: np.ndarray, first: np.ndarray) -> np.ndarray:
+        own, before, after = sums.T.astype(float)
         scores = own.copy()
         inner = np.ones(len(scores), bool)
-        inner[lines.first[:-1]] = False
+        inner[first[:-1]] = False
         inner = np.flatnonzero(inner)
         scores[inner] += before[inner - 1]
         scores[inner - 1] += after[inner]
         return scores
 
-    def document_scores(self, lines: Lines) -> np.ndarray:
-        scores = self.line_scores(lines)
+    def document_scores(self, texts: Texts) -> np.ndarray:
+        lines = lines_of(texts, self.weights)
+        scores = self.line_scores(lines.features, lines.first)
         forward, backward = _both_ways(scores, lines.first, self.stay)
         good = 1 / (1 + np.exp(-np.clip(scores + forward + backward, -50, 50)))
         total = np.add.reduceat(lines.weight, lines.first[:-1])
@@ -128,7 +138,7 @@ def fit_lines(lines: Lines, labels: np.ndarray, steps: int = 200, ridge: float =
     mean = np.zeros(_FEATURES * 3 + 1)
     spread = np.zeros_like(mean)
     for step in range(1, steps + 1):
-        scores = model.line_scores(lines)
+        scores = model.line_scores(lines.features @ model.weights, lines.first)
         forward, backward = _both_ways(scores, lines.first, model.stay)
         error = (truth - 1 / (1 + np.exp(-np.clip(scores + forward + backward, -50, 50)))) * weight
         shifted = np.zeros((len(error), 3))
@@ -179,7 +189,7 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, texts in chunks(batch.column("text")):
-                score = pa.array(model.document_scores(lines_of(texts)))
+                score = pa.array(model.document_scores(texts))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:end], score], names=["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
@@ -202,7 +212,7 @@ def keep_good_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(batch.schema.get_field_index("text"))
-            scores = [model.document_scores(lines_of(texts)) for _, _, texts in chunks(text)]
+            scores = [model.document_scores(texts) for _, _, texts in chunks(text)]
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) >= KEEP_SCORE))
 

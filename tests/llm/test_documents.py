@@ -4,6 +4,7 @@ that the tests build. All texts are made up."""
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,10 +16,11 @@ from tablekit.llm.context_mixing import score_texts
 from tablekit.llm.decontamination import contaminated_documents
 from tablekit.llm.edited_token_counts import REDACTIONS, redactions, token_trees, updated_counts
 from tablekit.llm.languages import identify_languages, train_languages
-from tablekit.llm.line_quality import keep_good_documents, score_documents, train_line_model
+from tablekit.llm.line_quality import LineModel, keep_good_documents, score_documents, train_line_model
 from tablekit.llm.near_duplicates import near_duplicate_groups
 from tablekit.llm.packing import pack_documents, solve_patterns
 from tablekit.llm.repeated_passages import repeated_passages, without_repeated_passages
+from tablekit.llm.text_arrays import Texts
 from tablekit.llm.token_ids import tokenizer_path
 from tablekit.llm.training_order import read_training_order, sequences_of, slots_of, write_training_order
 from tablekit.llm.vector_search import nearest_vectors
@@ -288,3 +290,13 @@ def test_repeated_vectors_count_once(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_vectors(table, table.where("vec_id = 8"), k=4).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in found] == [(8, n, 8 - n) for n in range(1, 5)]
+
+
+def test_many_short_lines_need_little_memory():
+    lines = 400_000
+    text = b"a\n" * lines
+    model = LineModel(np.ones((149, 3), np.float32), 1.0)
+    tracemalloc.start()
+    scores = model.document_scores(Texts(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+    assert len(scores) == 1 and tracemalloc.get_traced_memory()[1] < 400 * lines
+    tracemalloc.stop()
