@@ -6,7 +6,7 @@ the one before it kept, as a written table, so a lost executor costs a reread an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.decontamination import contaminated_documents
@@ -23,11 +23,24 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return keep_good_documents(docs, train_line_model(docs, read_table(spark, folder, "labels")))
 
 
+def row_key() -> Column:
+    """Tells rows apart by doc_id and text, as a doc_id may come with several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest doc_id from each group that shares most five-word shingles.
-    Rows without doc_id stay; rows that repeat a doc_id stay or go together."""
-    copies = near_duplicate_groups(docs, shingle_words=5).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document from each group that shares most five-word shingles; of rows that repeat both
+    doc_id and text, one."""
+    groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle_words=5)
+    path = scratch_path(spark, "pipeline-groups")
+    groups.select(F.col("doc_id").alias("_row"), "kept").write.parquet(path)
+    groups = spark.read.parquet(path)
+    kept = docs.withColumn("_row", row_key()).join(groups.where("not kept").select("_row").distinct(), "_row", "left_anti")
+    repeated = groups.where("kept").groupBy("_row").count().where("count > 1").select("_row")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that give away no item of the benchmark table."""
-    found = contaminated_documents(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = contaminated_documents(docs.select(row_key().alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    found = found.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(found, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
