@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekit.llm.context_mixing import score_texts
@@ -191,6 +192,27 @@ def test_base_scores_match_word_counts(docs, texts):
         assert r.train_tokens == total and r.score < 0
 
 
+def test_word_order_matters_to_likelihood_and_partitions_do_not(spark):
+    """Made-up sentences in which each word calls for the next; half of those kept back are shuffled."""
+    pick, rows = random.Random(4), []
+    after = {f"{a}{b}": [f"{b}{c}" for c in "aeiou"] for a in "aeiou" for b in "aeiou"}
+    for n in range(900):
+        said = [pick.choice(sorted(after))]
+        while len(said) < 40:
+            said.append(pick.choice(after[said[-1]]))
+        rows.append((n, " ".join(said)))
+        if n >= 800:
+            rows.append((n + 1000, " ".join(pick.sample(said, len(said)))))
+    rows += [(5000, None), (5001, ""), (5002, "x" * 1_200_000), (5003, rows[850][1]), (None, rows[850][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("a clashing name"))
+    one, many = (score_texts(docs.repartition(n), "doc_id < 800").collect() for n in (1, 7))
+    scores = {r.doc_id: r.score for r in one}
+    assert len(one) == len(rows) and all(math.isclose(scores[r.doc_id], r.score, rel_tol=1e-5) for r in many)
+    assert sum(scores[n] - scores[n + 1000] for n in range(800, 900)) / 100 > 5
+    assert sum(r.score - r.base_score for r in one if r.doc_id in range(800, 900)) / 100 > 5
+    assert scores[5000] == scores[5001] < 0 and math.isfinite(scores[5002]) and scores[5003] == scores[None]
+
+
 def test_slots_are_a_permutation():
     for count in (1, 2, 5, 1000, 4097):
         slots = slots_of(np.arange(count), count, key=9)
