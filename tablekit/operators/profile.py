@@ -66,7 +66,8 @@ def exact_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact number of distinct non-null values per column (``column_name``, ``n_distinct``).
 
     Values are unpivoted to (column, value) pairs; repeated pairs are combined
-    before the shuffle, so frequent values cost nothing extra.
+    before the shuffle, so frequent values cost nothing extra. Text of more than
+    32 bytes travels as its SHA-256 digest, whose 64 characters no shorter text equals.
     """
     schema = {f.name: f.dataType for f in df.schema.fields}
 
@@ -74,7 +75,8 @@ def exact_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         col = F.col(c)
         if isinstance(schema[c], FLOAT_TYPES):
             col = col + F.lit(0.0)  # -0.0 + 0.0 is 0.0
-        return col.cast("string")
+        text = col.cast("string")
+        return F.when(F.octet_length(text) > 32, F.sha2(text.cast("binary"), 256)).otherwise(text)
 
     pairs = _unpivot(df, columns, {"value": key}).where(F.col("value").isNotNull())
     counted = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
@@ -84,9 +86,12 @@ def exact_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, in one pass."""
-    one = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Estimated distinct non-null values per column (standard error below 1%), in one pass.
+
+    Empty text isn't counted.
+    """
+    one = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, 13)).alias(c) for c in columns])
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_distinct_est")) for c in columns]
     )
@@ -96,19 +101,21 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01)
 def capped_distinct(df: DataFrame, columns: Sequence[str], cap: int) -> DataFrame:
     """Exact distinct values of text columns that have fewer than ``cap`` of them.
 
-    Returns (``column_name``, ``n_distinct``, ``values``): ``n_distinct`` is exact
+    Returns (``column_name``, ``n_distinct``, ``values``, ``estimate``): ``n_distinct`` is exact
     when below ``cap`` and null when the column has ``cap`` or more distinct
     values; ``values`` lists the distinct non-null values in ascending byte
-    order (null for such columns).  Columns estimated at ten times ``cap`` or more
+    order (null for such columns); ``estimate`` is what :func:`approx_cardinality` gives.  Columns estimated at ten times ``cap`` or more
     are settled by the estimate, whose error is a few percent; long free text
     is then never shuffled.
     """
     spark = df.sparkSession
-    estimates = {r["column_name"]: r["n_distinct_est"] for r in approx_cardinality(df, columns, 0.05).collect()}
+    estimates = {r["column_name"]: r["n_distinct_est"] for r in approx_cardinality(df, columns).collect()}
     few = [c for c in columns if estimates[c] < 10 * cap]
-    names = spark.createDataFrame([(c, c in few) for c in columns], "column_name string, _few boolean")
+    names = spark.createDataFrame(
+        [(c, c in few, estimates[c]) for c in columns], "column_name string, _few boolean, estimate long"
+    )
     if not few:
-        return names.selectExpr("column_name", "cast(null as long) n_distinct", "cast(null as array<string>) `values`")
+        return names.selectExpr("column_name", "cast(null as long) n_distinct", "cast(null as array<string>) `values`", "estimate")
     pairs = _unpivot(df, few, {"value": lambda c: F.col(c).cast("string")}).where(F.col("value").isNotNull()).distinct()
     sizes = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
     small = sizes.where(F.col("_n") < cap).select("column_name")
@@ -120,4 +127,5 @@ def capped_distinct(df: DataFrame, columns: Sequence[str], cap: int) -> DataFram
         "column_name",
         F.when(below, F.coalesce("_n", F.lit(0)).cast("long")).alias("n_distinct"),
         F.when(below, F.coalesce("_values", F.array().cast("array<string>"))).alias("values"),
+        "estimate",
     )
