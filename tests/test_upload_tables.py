@@ -1,5 +1,7 @@
 """Uploaded CSV text with unusual fields, and the tables written for each upload."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -44,6 +46,17 @@ def test_each_upload_gets_its_own_table(spark, folder):
     assert tables[5].column_names == ["a", "b"] and tables[5].num_rows == 0
 
 
+def test_a_rerun_drops_tables_of_uploads_that_are_gone(spark, tmp_path):
+    for bodies in ({1: "a\n1\n", 2: "b\n2\n"}, {2: "c\n3\n"}):
+        table = spark.createDataFrame(list(bodies.items()), "upload_id long, body string")
+        table.write.mode("overwrite").parquet(f"{tmp_path}/uploads.parquet")
+        up.optimized_uploads(spark, str(tmp_path))
+        root = Path(output_path(spark, str(tmp_path), "optimize_uploads", "tables"))
+        found = {int(t.parent.name.removeprefix("upload_id=")) for t in root.glob("**/*.parquet")}
+        assert found == bodies.keys()
+    assert pq.ParquetFile(root / "upload_id=2/table.parquet").read().to_pydict() == {"c": [3]}
+
+
 def test_running_again_keeps_earlier_results(spark, small_dir):
     first = ordered.feed_positions(spark, small_dir)
     again = ordered.feed_positions(spark, small_dir)
