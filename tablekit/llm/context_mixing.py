@@ -4,8 +4,9 @@ A text is its words, A-Z lower-cased, each closed by a space, and one end. Its b
 a prefix code, in which frequent bytes have few bits. For every bit of the whole text, several
 predictors look up how often it was 1 after the same hashed context: the last bytes, across word
 borders, or the word so far. A mixer adds their log-odds with weights chosen by the place in word
-and code; it learns them online, text after text, from its errors on texts that the predictors
-have not counted. While a text is scored, the words it has used so far refine the answer:
+and code. All training texts teach both: the predictors count them in two halves, the mixer learns
+from its errors on each half with the counts of the other, and then the counts are added up. While
+a text is scored, the words it has used so far refine the answer:
 
     P(word) = (1 - c) * product of its bits' probabilities + c * share among the words so far
 """
@@ -18,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -33,10 +36,6 @@ TABLE_BITS = 20
 """Each predictor keeps counts for 2 ** TABLE_BITS hashed contexts."""
 CACHE_WEIGHT = 0.1
 """c: what the text's own words so far count for."""
-MIXING_TEXTS = 500
-"""Training texts that teach the mixer, a sixteenth of all at most; the predictors count the others."""
-MIXING_BYTES = 20_000
-"""Longer texts don't teach the mixer."""
 COMMON_WORDS = 300_000
 """Most frequent words, whose counts every task gets; others are joined."""
 
@@ -45,9 +44,10 @@ _PREDICTORS = len(ORDERS) + 1
 _SIZE = 1 << TABLE_BITS
 _PAGE = 1 << 16
 _PLACES, _DEPTHS = 8, 4
+_GATES = _PLACES * _DEPTHS
 _STEP = 8_192
 _CHUNK = 200_000
-_TASK_TOKENS = 800_000
+_TASK_TOKENS = 1_600_000
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _SCATTER = 0xD6E8FEB86659FD93
@@ -56,7 +56,7 @@ _SCATTER = 0xD6E8FEB86659FD93
 @dataclass
 class PrefixCode:
     """Bits of each byte value: how many, where they start, and for each bit its value, its depth
-    and the table offset of the bits before it."""
+    and what the bits before it flip in a context's table slot."""
 
     length: np.ndarray
     first: np.ndarray
@@ -82,9 +82,15 @@ def prefix_code(frequency: np.ndarray) -> PrefixCode:
                 paths[byte].append((node, bit))
         heapq.heappush(heap, (few + more, 256 + node, left + right))
     length = np.array([len(path) for path in paths])
-    steps = [(depth, *step) for path in paths for depth, step in enumerate(reversed(path))]
-    depth, node, value = np.array(steps).T
-    return PrefixCode(length, np.cumsum(length) - length, value, np.minimum(depth, _DEPTHS - 1), (node * 0x9E3779B1) % _SIZE)
+    steps = []
+    for path in paths:
+        for depth, (node, bit) in enumerate(reversed(path)):
+            if depth % 4 == 0:  # four bits in a row have neighbouring slots, which memory reads together
+                near, before = (node * 0x9E3779B1) % _SIZE & ~15, 1
+            steps.append((depth, bit, near | before))
+            before = 2 * before + bit
+    depth, value, offset = np.array(steps).T
+    return PrefixCode(length, np.cumsum(length) - length, value, np.minimum(depth, _DEPTHS - 1), offset)
 
 
 def _symbols(texts: Texts) -> Texts:
@@ -140,105 +146,143 @@ class Mixer:
     weights: np.ndarray
 
     def _inputs(self, part: np.ndarray, slots: np.ndarray, place: np.ndarray):
-        """For _STEP bytes at a time: (byte, code place and gate of every bit, weights, log-odds)."""
+        """For _STEP bytes at a time: (byte, code place and gate of every bit, log-odds)."""
         for low in range(0, len(part), _STEP):
             here = slice(low, low + _STEP)
             byte, at = self.code.spell(part[here])
             gate = (place[here] * _DEPTHS)[byte] + self.code.depth[at]
             offset = self.code.offset[at]
             # Nothing is out of range, and "clip" takes half the time of a checked look-up.
-            inputs = [o.take((s[byte] + offset) & (_SIZE - 1), mode="clip") for o, s in zip(self.odds, slots[:, here])]
-            yield byte, at, gate, [w.take(gate, mode="clip") for w in self.weights], inputs
+            yield byte, at, gate, [o.take(s.take(byte, mode="clip") ^ offset, mode="clip") for o, s in zip(self.odds, slots[:, here])]
 
-    def learn(self, texts: Texts, squares: np.ndarray, rate: float = 0.02) -> None:
-        """Move the weights against the errors; ``squares`` adds up past steps and shortens new ones."""
+    def errors(self, texts: Texts) -> np.ndarray:
+        """What the texts say about better weights, by gate: the slope of their log-probability for
+        each predictor's weight, then its curvature for each pair of them. Both add up
+        over texts. All weights of a predictor must be equal."""
+        found = np.zeros((_GATES, _PREDICTORS, 1 + _PREDICTORS))
         for piece in _pieces(_symbols(texts)):
-            for _, at, gate, weights, inputs in self._inputs(*piece):
-                mixed = sum(w * x for w, x in zip(weights, inputs))
-                error = self.code.value[at] - 1 / (1 + np.exp(-mixed))
-                seen = np.maximum(np.bincount(gate, minlength=squares.shape[1]), 1)
-                step = np.stack([np.bincount(gate, x * error, minlength=squares.shape[1]) for x in inputs]) / seen
-                squares += step**2
-                self.weights += (rate * step / np.sqrt(squares)).astype(np.float32)
+            for _, at, gate, inputs in self._inputs(*piece):
+                order = np.argsort(gate.astype(np.uint8), kind="stable")
+                inputs = np.stack(inputs).take(order, axis=1)
+                mixed = self.weights[:, 0] @ inputs
+                chance = 1 / (1 + np.exp(-mixed))
+                error = self.code.value[at[order]].astype(np.float32) - chance
+                bend = chance * (1 - chance)
+                ends = np.cumsum(np.bincount(gate, minlength=_GATES))
+                for sums, low, high in zip(found, np.insert(ends[:-1], 0, 0), ends):
+                    x = inputs[:, low:high]
+                    sums[:, 0] += x @ error[low:high]
+                    sums[:, 1:] += (x * bend[low:high]) @ x.T
+        return found
 
     def log_words(self, symbols: Texts) -> np.ndarray:
         """Natural logarithm of the probability of each word, and of each text's end, in order."""
         sign = (2 * self.code.value - 1).astype(np.float32)
         found = []
         for piece in _pieces(symbols):
-            for byte, at, _, weights, inputs in self._inputs(*piece):
-                mixed = sum(w * x for w, x in zip(weights, inputs))
+            for byte, at, gate, inputs in self._inputs(*piece):
+                mixed = sum(w.take(gate, mode="clip") * x for w, x in zip(self.weights, inputs))
                 found.append(-np.bincount(byte, np.log1p(np.exp(-sign[at] * mixed))))
         ends = np.flatnonzero((symbols.data == _SPACE) | (symbols.data == _END))
         return np.add.reduceat(np.concatenate(found), np.insert(ends[:-1] + 1, 0, 0))
 
 
-def _count_bits(code: PrefixCode) -> Callable:
+def _count_bits(code: PrefixCode, half: int) -> Callable:
     """Zeros and ones seen in every slot, as pages of a table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, bits = np.zeros((_PREDICTORS, 2 * _SIZE), np.uint32), 0
         for batch in batches:
             for _, _, texts in chunks(batch.column("text"), _CHUNK):
-                for part, slots, _ in _pieces(_symbols(texts)):
-                    byte, at = code.spell(part)
-                    offset, value = code.offset[at], code.value[at]
-                    for row, slot in zip(table, slots):
-                        np.add.at(row, ((slot[byte] + offset) & (_SIZE - 1)) * 2 + value, np.uint32(1))
-                    bits += len(at)
+                for data, slots, _ in _pieces(_symbols(texts)):
+                    for low in range(0, len(data), _STEP):
+                        byte, at = code.spell(data[low : low + _STEP])
+                        offset = code.offset[at] * 2 + code.value[at]
+                        for row, slot in zip(table, slots[:, low : low + _STEP] * 2):
+                            np.add.at(row, slot.take(byte, mode="clip") ^ offset, np.uint32(1))
+                        bits += len(at)
                     if bits > 1 << 31:  # before a count can overflow
-                        yield from _pages(dict(enumerate(table.reshape(-1, _PAGE))), 0)
+                        yield from _pages({(half, n): page for n, page in enumerate(table.reshape(-1, _PAGE))}, 0)
                         table[:], bits = 0, 0
         part = TaskContext.get().partitionId() % 8
-        yield from _pages({n: page for n, page in enumerate(table.reshape(-1, _PAGE)) if page.any()}, part)
+        yield from _pages({(half, n): page for n, page in enumerate(table.reshape(-1, _PAGE)) if page.any()}, part)
 
     return run
 
 
-def _pages(pages: dict[int, np.ndarray], part: int) -> Iterator[pa.RecordBatch]:
-    for number, page in pages.items():
+def _pages(pages: dict[tuple[int, int], np.ndarray], part: int) -> Iterator[pa.RecordBatch]:
+    for (half, number), page in pages.items():
         kind = np.uint32 if page.max() < 1 << 32 else np.uint64
-        yield pa.RecordBatch.from_pydict({"page": [number], "part": [part], "counts": [page.astype(kind).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"half": [half], "page": [number], "part": [part], "counts": [page.astype(kind).tobytes()]})
+
+
+def _page_counts(raw: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(raw, np.uint32 if len(memoryview(raw)) == 4 * _PAGE else np.uint64).astype(np.int64)
 
 
 def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages: dict[int, np.ndarray] = {}
+    pages: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        for number, counts in zip(batch.column("page").to_pylist(), batch.column("counts")):
-            raw = counts.as_buffer()
-            page = np.frombuffer(raw, np.uint32 if raw.size == 4 * _PAGE else np.uint64)
-            pages[number] = pages.get(number, 0) + page.astype(np.int64)
+        for half, number, counts in zip(batch.column("half").to_pylist(), batch.column("page").to_pylist(), batch.column("counts")):
+            pages[half, number] = pages.get((half, number), 0) + _page_counts(counts.as_buffer())
     yield from _pages(pages, 0)
 
 
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = np.zeros(256, np.int64)
+    for batch in batches:
+        for _, _, texts in chunks(batch.column("text")):
+            found += np.bincount(lower_ascii(texts.data), minlength=256)
+    yield pa.RecordBatch.from_pydict({"byte": np.arange(256), "n": found})
+
+
+def _teach(mixers: Broadcast) -> Callable:
+    """Sums of :meth:`Mixer.errors` over all texts, each from the mixer of its half."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((_GATES, _PREDICTORS, 1 + _PREDICTORS))
+        for batch in batches:
+            for half, mixer in enumerate(mixers.value):
+                own = batch.filter(pc.equal(batch.column("half"), half))
+                for _, _, texts in chunks(own.column("text"), _CHUNK):
+                    found += mixer.errors(texts)
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(found.size), "total": found.ravel()})
+
+    return run
+
+
 def fit_mixer(texts: DataFrame, tokens: int) -> Mixer:
-    """Learn from ``texts`` (text), which hold about so many tokens."""
-    key = F.xxhash64("text")
-    teaches = (F.pmod(key, F.lit(16)) == 0) & (F.octet_length("text") <= MIXING_BYTES)
-    chosen = texts.where(teaches).groupBy(key.alias("key")).agg(F.first("text").alias("text"))
-    chosen = chosen.orderBy("key").limit(MIXING_TEXTS).toArrow().sort_by("key")
-    lessons = [part for batch in chosen.to_batches() for _, _, part in chunks(batch.column("text"), 50_000)]
+    """Learn from all ``texts`` (text), which hold about so many tokens."""
     frequency = np.ones(256)
-    for lesson in lessons:
-        frequency += np.bincount(_symbols(lesson).data, minlength=256)
+    for row in texts.mapInArrow(_count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        frequency[row["byte"]] += row["n"]
     code = prefix_code(frequency)
-    last = chosen.column("key")[-1].as_py() if len(chosen) else None
-    counted = texts if last is None else texts.where(~F.coalesce(teaches & (key <= last), F.lit(False)))
-    schema = "page long, part long, counts binary"
-    pages = counted.coalesce(tokens // _TASK_TOKENS + 1).mapInArrow(_count_bits(code), schema)
-    pages = pages.repartition("page", "part").mapInArrow(_add_pages, schema)
-    pages = pages.repartition("page").mapInArrow(_add_pages, schema)
-    odds = np.zeros((_PREDICTORS * _SIZE), np.float32)
-    for row in pages.toLocalIterator():  # as many pages as the table has, whatever the input
-        counts = np.frombuffer(row["counts"], np.uint32 if len(row["counts"]) == 4 * _PAGE else np.uint64).reshape(-1, 2)
+    # Equal texts are in one half, so no text is predicted from its own copies.
+    texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
+    schema = "half long, page long, part long, counts binary"
+    tasks = tokens // (2 * _TASK_TOKENS) + 1
+    first, second = (texts.where(F.col("half") == n).coalesce(tasks).mapInArrow(_count_bits(code, n), schema) for n in (0, 1))
+    pages = first.union(second).repartition("half", "page", "part").mapInArrow(_add_pages, schema)
+    pages = pages.repartition("half", "page").mapInArrow(_add_pages, schema)
+    counts = np.zeros((2, _PREDICTORS * _SIZE, 2), np.int64)
+    for row in pages.toLocalIterator():  # as many pages as the tables have, whatever the input
         low = row["page"] * _PAGE // 2
-        odds[low : low + _PAGE // 2] = np.log((counts[:, 1] + 0.4) / (counts[:, 0] + 0.4))
-    weights = np.full((_PREDICTORS, _PLACES * _DEPTHS), 1.5 / _PREDICTORS, np.float32)
-    mixer = Mixer(code, odds.reshape(_PREDICTORS, _SIZE), weights)
-    squares = np.full(weights.shape, 1e-3)
-    for lesson in lessons:
-        mixer.learn(lesson, squares)
-    return mixer
+        counts[row["half"], low : low + _PAGE // 2] = _page_counts(row["counts"]).reshape(-1, 2)
+
+    def mixer(seen: np.ndarray, weights: np.ndarray) -> Mixer:
+        odds = np.log((seen[:, 1] + 0.4) / (seen[:, 0] + 0.4)).astype(np.float32)
+        return Mixer(code, odds.reshape(_PREDICTORS, _SIZE), weights)
+
+    weights = np.full((_PREDICTORS, _GATES), 1.5 / _PREDICTORS, np.float32)
+    others = texts.sparkSession.sparkContext.broadcast([mixer(counts[1], weights), mixer(counts[0], weights)])
+    sums = np.zeros((_GATES, _PREDICTORS, 1 + _PREDICTORS))
+    for row in texts.mapInArrow(_teach(others), "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        sums.flat[row["cell"]] = row["total"]
+    others.unpersist()
+    # One Newton step; where few texts are behind it, a short one.
+    step = np.linalg.solve(sums[:, :, 1:] + np.eye(_PREDICTORS), sums[:, :, :1])[:, :, 0]
+    step /= np.maximum(np.abs(step).max(axis=1, keepdims=True), 1)
+    return mixer(counts[0] + counts[1], weights + step.T.astype(np.float32))
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

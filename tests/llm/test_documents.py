@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablekit.llm.context_mixing import score_texts
+from tablekit.llm.context_mixing import fit_mixer, score_texts
 from tablekit.llm.decontamination import contaminated_documents
 from tablekit.llm.edited_token_counts import REDACTIONS, redactions, token_trees, updated_counts
 from tablekit.llm.languages import identify_languages, train_languages
@@ -192,6 +192,14 @@ def test_base_scores_match_word_counts(docs, texts):
         assert r.train_tokens == total and r.score < 0
 
 
+def test_long_texts_teach_the_mixer(spark):
+    """Made-up words; q occurs in the long texts only."""
+    short = [" ".join(prose(n, 20)) for n in range(60)]
+    long = [" ".join(f"q{word}q" for word in prose(100 + n, 5000)) for n in range(4)]
+    mixer = fit_mixer(spark.createDataFrame([(t,) for t in short + long], "text string"), 21_264)
+    assert mixer.code.length[ord("q")] <= 4 and np.ptp(mixer.weights) > 0.1
+
+
 def test_word_order_matters_to_likelihood_and_partitions_do_not(spark):
     """Made-up sentences in which each word calls for the next; half of those kept back are shuffled."""
     pick, rows = random.Random(4), []
