@@ -66,23 +66,26 @@ def csv_type_plan(names: list[str], text: DataFrame, declared: dict[str, str] |
     ``string``), which replace the inferred ones.
     """
     declared = declared or {}
-    stats = [F.count(F.lit(1)).alias("records")]
-    for n, name in enumerate(text.columns):
-        v = F.col(f"`{name}`")
-        whole = F.when(v.rlike(_INTEGER), v.try_cast("bigint"))
-        stats += [
-            F.count(v).alias(f"values{n}"),
-            F.count_if(F.lower(v).isin("true", "false")).alias(f"booleans{n}"),
-            F.count(whole).alias(f"integers{n}"),
-            F.count_if(v.rlike(_NUMBER)).alias(f"numbers{n}"),
-            F.min(whole).alias(f"low{n}"),
-            F.max(whole).alias(f"high{n}"),
-        ]
-    found = text.agg(*stats).first()
+    # One small aggregate over all fields runs faster than one with sums for every column.
+    fields = text.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in text.columns])).alias("n", "v"))
+    v, whole = F.col("v"), F.col("whole")
+    fields = fields.withColumn("whole", F.when(v.rlike(_INTEGER), v.try_cast("bigint")))
+    stats = fields.groupBy("n").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(v).alias("values"),
+        F.count_if(F.lower(v).isin("true", "false")).alias("booleans"),
+        F.count(whole).alias("integers"),
+        F.count_if(whole.isNotNull() | v.rlike(_NUMBER)).alias("numbers"),
+        F.min(whole).alias("low"),
+        F.max(whole).alias("high"),
+    )
+    none = {"records": 0, "values": 0, "booleans": 0, "integers": 0, "numbers": 0, "low": None, "high": None}
+    found = dict.fromkeys(range(len(names)), none) | {r["n"]: r.asDict() for r in stats.collect()}
 
     def read_type(n: int) -> str:
-        for kind, count in (("double", 0), ("boolean", found[f"booleans{n}"]), ("bigint", found[f"integers{n}"]), ("double", found[f"numbers{n}"])):
-            if found[f"values{n}"] == count:
+        held = found[n]
+        for kind, count in (("double", 0), ("boolean", held["booleans"]), ("bigint", held["integers"]), ("double", held["numbers"])):
+            if held["values"] == count:
                 return kind
         return "string"
 
@@ -95,10 +98,10 @@ def csv_type_plan(names: list[str], text: DataFrame, declared: dict[str, str] |
         kind = read[n]
         narrow = {"double": "float", "string": "category" if f"c{n}" in few else "string"}.get(kind, kind)
         if kind == "bigint":
-            narrow = narrowest_int_type(found[f"low{n}"], found[f"high{n}"], kind)
+            narrow = narrowest_int_type(found[n]["low"], found[n]["high"], kind)
         if name in declared:
             kind = narrow = DECLARED_TYPES[declared[name]]
-        plan.append(CsvColumn(name, n, found["records"], found["records"] - found[f"values{n}"], kind, narrow))
+        plan.append(CsvColumn(name, n, found[n]["records"], found[n]["records"] - found[n]["values"], kind, narrow))
     return plan
 
 
@@ -112,7 +115,7 @@ def _as_type(c: str, t: str) -> Column:
     else:
         typed = v.try_cast(t)
     problem = F.concat(F.lit(f"column {c} is read as {t}, which does not hold: "), v)
-    return F.when(v.isNotNull() & typed.isNull(), F.raise_error(problem).cast(t)).otherwise(typed)
+    return F.coalesce(typed, F.when(v.isNotNull(), F.raise_error(problem).cast(t)))
 
 
 def read_csv_file(spark: SparkSession, path: str, declared: dict[str, str] | None = None) -> DataFrame:

@@ -143,3 +143,11 @@ def test_typed_generator(spark):
     assert types["value_a"] == "float" and types["quantity"] == "tinyint"
     assert types["score"] == "smallint" and types["is_flagged"] == "boolean"
     assert types["event_time"] == "timestamp_ntz" and df.count() == 1000
+
+
+def test_whole_records_are_cut_into_fields_once(spark, tmp_path):
+    (tmp_path / "few.csv").write_text("a,b\n1,x\n2,y\n")
+    _, records = read_csv_records(spark, str(tmp_path / "few.csv"))
+    assert [r.fields for r in records.orderBy("row_id").collect()] == [["1", "x"], ["2", "y"]]
+    # Only records that reach over a split are still text.
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
