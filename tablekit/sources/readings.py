@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,16 +71,21 @@ def distinct_readings(
 
     Repeated deliveries are exact copies, so dropping rows equal in every
     selected column is exact; that runs as a hash aggregate on the rows
-    themselves.  ``by_key`` instead keeps one row per ``reading_id`` (a sort
-    aggregate) and leaves the result hash partitioned on ``reading_id``, for
-    plans that join on it next.  Only the requested columns (plus the key) are
+    themselves.  ``by_key`` instead keeps the first row of each ``reading_id``
+    (rows are sorted once, after the shuffle, as few of them are copies) and
+    leaves the result hash partitioned on ``reading_id``, for plans that join
+    on it next.  Only the requested columns (plus the key) are
     read, so the de-duplicating shuffle carries no more bytes than needed.
     """
     cols = list(READINGS_COLUMNS if columns is None else columns)
     if KEY not in cols:
         cols = [KEY, *cols]
     clean = with_nan_as_null(df.select(*cols))
-    return clean.dropDuplicates([KEY]) if by_key else clean.distinct()
+    if not by_key:
+        return clean.distinct()
+    copies = Window.partitionBy(KEY).orderBy(KEY)
+    numbered = clean.repartition(KEY).withColumn("_tk_copy", F.row_number().over(copies))
+    return numbered.where("_tk_copy = 1").drop("_tk_copy")
 
 
 def load_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,17 @@ def test_late_readings_rewrite_few_blocks(spark, small_dir, monkeypatch):
     assert 0 < table.load(late, "late") < everything / 10
 
 
+def test_loads_write_each_reading_once(spark, odd_dir):
+    path = scratch_path(spark, "test-load")
+    table, feed = EnrichedTable(spark, path), load_readings(spark, odd_dir)
+    for until in ("2024-02-10", "2030-01-01"):
+        table.load(feed.where(UNTIL.format(until)), until)
+    files = [spark.read.parquet(name) for name in glob.glob(f"{path}/**/*.parquet", recursive=True)]
+    rows = sum(file.count() for file in files if "category_a" in file.columns)
+    assert rows == table.stored().count() == feed.select("reading_id").distinct().count()
+    assert set(feed.columns) <= set(table.stored().columns)
+
+
 def test_features_as_first_published(spark, small_dir):
     found = load_by_month(spark, small_dir)
     months = [f"2024-{n:02d}-01" for n in range(1, 8)]
