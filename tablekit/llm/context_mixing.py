@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,20 +56,32 @@ _SCATTER = 0xD6E8FEB86659FD93
 
 @dataclass
 class PrefixCode:
-    """Bits of each byte value: how many, where they start, and for each bit its value, its depth
-    and what the bits before it flip in a context's table slot."""
+    """Bits of each byte value: how many, where they start, and for each bit its value and what the
+    bits before it flip in a context's table slot."""
 
     length: np.ndarray
     first: np.ndarray
     value: np.ndarray
-    depth: np.ndarray
     offset: np.ndarray
 
-    def spell(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(which byte, code place) of every bit."""
-        length = self.length[data]
-        byte = np.repeat(np.arange(len(data)), length)
-        return byte, np.arange(len(byte)) + (self.first[data] - np.cumsum(length) + length)[byte]
+    def runs(self, data: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[int], np.ndarray]]:
+        """Bytes at equal places in their words, _STEP at most at a time, longest codes first: their place
+        and positions, how many have a first bit, a second one and so on, and the code places of all
+        first bits, then of all second ones and so on."""
+        order = np.argsort((place.astype(np.uint16) << 8) + (255 - self.length[data]).astype(np.uint16), kind="stable")
+        ends = np.cumsum(np.bincount(place, minlength=_PLACES))
+        for at, (low, high) in enumerate(zip(np.insert(ends[:-1], 0, 0), ends)):
+            for begin in range(low, high, _STEP):
+                rows = order[begin : min(begin + _STEP, high)]
+                part = data[rows]
+                sizes = (len(rows) - np.cumsum(np.bincount(self.length[part]))[:-1]).tolist()
+                first = self.first[part]
+                yield at, rows, sizes, np.concatenate([first[:n] + depth for depth, n in enumerate(sizes)])
+
+
+def _each_bit(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """A value of every byte of a run, repeated for its bits."""
+    return np.concatenate([values[:n] for n in sizes])
 
 
 def prefix_code(frequency: np.ndarray) -> PrefixCode:
@@ -87,10 +100,10 @@ def prefix_code(frequency: np.ndarray) -> PrefixCode:
         for depth, (node, bit) in enumerate(reversed(path)):
             if depth % 4 == 0:  # four bits in a row have neighbouring slots, which memory reads together
                 near, before = (node * 0x9E3779B1) % _SIZE & ~15, 1
-            steps.append((depth, bit, near | before))
+            steps.append((bit, near | before))
             before = 2 * before + bit
-    depth, value, offset = np.array(steps).T
-    return PrefixCode(length, np.cumsum(length) - length, value, np.minimum(depth, _DEPTHS - 1), offset)
+    value, offset = np.array(steps).T.copy()
+    return PrefixCode(length, np.cumsum(length) - length, value, offset)
 
 
 def _symbols(texts: Texts) -> Texts:
@@ -104,6 +117,13 @@ def _symbols(texts: Texts) -> Texts:
     return Texts(data[keep], kept[texts.offsets + 2 * np.arange(len(texts) + 1)])
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
 def _pieces(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(bytes, table slot of each predictor's context, place in the word) for stretches of the
     symbols. Only a text longer than _CHUNK, which comes alone, makes more than one stretch; they part
@@ -119,21 +139,24 @@ def _pieces(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
         part, at = data[low:high], np.arange(high - low)
         past = lanes[low:high].copy()
         if low == 0:  # forget the text before
-            place = at - np.repeat(texts.offsets[:-1], np.diff(texts.offsets))[:high]
-            early = np.flatnonzero(place < 8)
-            drop = (np.uint64(8) * (8 - place[early]).astype(np.uint64)) % np.uint64(64)
-            past[early] = np.where(place[early] > 0, past[early] >> drop << drop, 0)
-        power, inverse = np.full(len(part), _ODD, np.uint64), np.full(len(part), _INVERSE, np.uint64)
-        power[0] = inverse[0] = 1
+            early = texts.offsets[:-1, None] + np.arange(8)
+            text, place = np.nonzero(early < np.minimum(texts.offsets[1:, None], high))
+            early = early[text, place]
+            drop = (np.uint64(8) * (8 - place).astype(np.uint64)) % np.uint64(64)
+            past[early] = np.where(place > 0, past[early] >> drop << drop, 0)
+        most = 1 << len(part).bit_length()
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part + np.uint64(1)) * np.cumprod(power), out=sums[1:])
+        np.cumsum((part + np.uint64(1)) * _powers(_ODD, most)[: len(part)], out=sums[1:])
         begins = np.ones(len(part), bool)
         begins[1:] = (part[:-1] == _SPACE) | (part[:-1] == _END)
         begin = np.maximum.accumulate(np.where(begins, at, 0))
-        contexts = [past >> np.uint64(64 - 8 * order) for order in ORDERS]
-        contexts.append((sums[:-1] - sums[begin]) * np.cumprod(inverse)[begin])
-        slots = [(c * np.uint64(_SCATTER)) >> np.uint64(64 - TABLE_BITS) for c in contexts]
-        yield part, np.stack(slots).astype(np.int64), np.minimum(at - begin, _PLACES - 1)
+        slots = np.empty((_PREDICTORS, len(part)), np.uint64)
+        for order, slot in zip(ORDERS, slots):
+            np.right_shift(past, np.uint64(64 - 8 * order), out=slot)
+        np.multiply(sums[:-1] - sums.take(begin), _powers(_INVERSE, most).take(begin), out=slots[-1])
+        slots *= np.uint64(_SCATTER)
+        slots >>= np.uint64(64 - TABLE_BITS)
+        yield part, slots.view(np.int64), np.minimum(at - begin, _PLACES - 1)
         low = high
 
 
@@ -145,44 +168,51 @@ class Mixer:
     odds: np.ndarray
     weights: np.ndarray
 
-    def _inputs(self, part: np.ndarray, slots: np.ndarray, place: np.ndarray):
-        """For _STEP bytes at a time: (byte, code place and gate of every bit, log-odds)."""
-        for low in range(0, len(part), _STEP):
-            here = slice(low, low + _STEP)
-            byte, at = self.code.spell(part[here])
-            gate = (place[here] * _DEPTHS)[byte] + self.code.depth[at]
-            offset = self.code.offset[at]
-            # Nothing is out of range, and "clip" takes half the time of a checked look-up.
-            yield byte, at, gate, [o.take(s.take(byte, mode="clip") ^ offset, mode="clip") for o, s in zip(self.odds, slots[:, here])]
+    def _inputs(self, data: np.ndarray, slots: np.ndarray, places: np.ndarray):
+        """For a run of bytes at a time: (positions, how many have each bit, code place of every bit,
+        log-odds by predictor, their mix, gates with the first and last bit of each)."""
+        for place, rows, sizes, at in self.code.runs(data, places):
+            offset = self.code.offset.take(at)
+            inputs = np.empty((_PREDICTORS, len(at)), np.float32)
+            for odds, slot, found in zip(self.odds, slots, inputs):
+                # Nothing is out of range, and "clip" takes half the time of a checked look-up.
+                odds.take(_each_bit(slot.take(rows), sizes) ^ offset, out=found, mode="clip")
+            ends = np.cumsum([0, *sizes[: _DEPTHS - 1], sum(sizes[_DEPTHS - 1 :])]).tolist()
+            gates = [(place * _DEPTHS + n, low, high) for n, (low, high) in enumerate(zip(ends, ends[1:]))]
+            # Not a matrix product, whose rounding depends on a bit's position: equal texts score alike.
+            mixed = np.concatenate([(self.weights[:, gate, None] * inputs[:, low:high]).sum(axis=0) for gate, low, high in gates])
+            yield rows, sizes, at, inputs, mixed, gates
 
     def errors(self, texts: Texts) -> np.ndarray:
         """What the texts say about better weights, by gate: the slope of their log-probability for
-        each predictor's weight, then its curvature for each pair of them. Both add up
-        over texts. All weights of a predictor must be equal."""
+        each predictor's weight, then its curvature for each pair of them. Both add up over texts."""
+        value = self.code.value.astype(np.float32)
         found = np.zeros((_GATES, _PREDICTORS, 1 + _PREDICTORS))
         for piece in _pieces(_symbols(texts)):
-            for _, at, gate, inputs in self._inputs(*piece):
-                order = np.argsort(gate.astype(np.uint8), kind="stable")
-                inputs = np.stack(inputs).take(order, axis=1)
-                mixed = self.weights[:, 0] @ inputs
+            for _, _, at, inputs, mixed, gates in self._inputs(*piece):
                 chance = 1 / (1 + np.exp(-mixed))
-                error = self.code.value[at[order]].astype(np.float32) - chance
-                bend = chance * (1 - chance)
-                ends = np.cumsum(np.bincount(gate, minlength=_GATES))
-                for sums, low, high in zip(found, np.insert(ends[:-1], 0, 0), ends):
+                error = value.take(at) - chance
+                bent = inputs * (chance * (1 - chance))
+                for gate, low, high in gates:
                     x = inputs[:, low:high]
-                    sums[:, 0] += x @ error[low:high]
-                    sums[:, 1:] += (x * bend[low:high]) @ x.T
+                    found[gate, :, 0] += x @ error[low:high]
+                    found[gate, :, 1:] += bent[:, low:high] @ x.T
         return found
 
     def log_words(self, symbols: Texts) -> np.ndarray:
         """Natural logarithm of the probability of each word, and of each text's end, in order."""
-        sign = (2 * self.code.value - 1).astype(np.float32)
+        against = (1 - 2 * self.code.value).astype(np.float32)
         found = []
         for piece in _pieces(symbols):
-            for byte, at, gate, inputs in self._inputs(*piece):
-                mixed = sum(w.take(gate, mode="clip") * x for w, x in zip(self.weights, inputs))
-                found.append(-np.bincount(byte, np.log1p(np.exp(-sign[at] * mixed))))
+            logs = np.empty(len(piece[0]))
+            for rows, sizes, at, _, mixed, _ in self._inputs(*piece):
+                odds = np.exp(against.take(at) * mixed)  # against each bit
+                inverse, low = np.ones(len(rows)), 0  # 1 / probability of each byte
+                for n in sizes:
+                    inverse[:n] += inverse[:n] * odds[low : low + n]
+                    low += n
+                logs[rows] = -np.log(inverse)
+            found.append(logs)
         ends = np.flatnonzero((symbols.data == _SPACE) | (symbols.data == _END))
         return np.add.reduceat(np.concatenate(found), np.insert(ends[:-1] + 1, 0, 0))
 
@@ -192,14 +222,14 @@ def _count_bits(code: PrefixCode, half: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, bits = np.zeros((_PREDICTORS, 2 * _SIZE), np.uint32), 0
+        cell = 2 * code.offset + code.value
         for batch in batches:
             for _, _, texts in chunks(batch.column("text"), _CHUNK):
-                for data, slots, _ in _pieces(_symbols(texts)):
-                    for low in range(0, len(data), _STEP):
-                        byte, at = code.spell(data[low : low + _STEP])
-                        offset = code.offset[at] * 2 + code.value[at]
-                        for row, slot in zip(table, slots[:, low : low + _STEP] * 2):
-                            np.add.at(row, slot.take(byte, mode="clip") ^ offset, np.uint32(1))
+                for data, slots, places in _pieces(_symbols(texts)):
+                    for _, rows, sizes, at in code.runs(data, places):
+                        offset = cell.take(at)
+                        for row, slot in zip(table, slots):
+                            np.add.at(row, _each_bit(2 * slot.take(rows), sizes) ^ offset, np.uint32(1))
                         bits += len(at)
                     if bits > 1 << 31:  # before a count can overflow
                         yield from _pages({(half, n): page for n, page in enumerate(table.reshape(-1, _PAGE))}, 0)
