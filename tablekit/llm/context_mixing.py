@@ -48,6 +48,8 @@ _PLACES, _DEPTHS = 8, 4
 _GATES = _PLACES * _DEPTHS
 _STEP = 8_192
 _CHUNK = 200_000
+_TALLY = 2_000_000
+_SPELT = 500_000
 _TASK_TOKENS = 1_600_000
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -68,15 +70,15 @@ class PrefixCode:
         """Bytes at equal places in their words, _STEP at most at a time, longest codes first: their place
         and positions, how many have a first bit, a second one and so on, and the code places of all
         first bits, then of all second ones and so on."""
-        order = np.argsort((place.astype(np.uint16) << 8) + (255 - self.length[data]).astype(np.uint16), kind="stable")
+        order = np.argsort((place.astype(np.uint16) << 8) + (255 - self.length).astype(np.uint16).take(data, mode="clip"), kind="stable")
+        data = data.take(order, mode="clip")
+        length, first = (values.take(data, mode="clip") for values in (self.length, self.first))
         ends = np.cumsum(np.bincount(place, minlength=_PLACES))
         for at, (low, high) in enumerate(zip(np.insert(ends[:-1], 0, 0), ends)):
             for begin in range(low, high, _STEP):
-                rows = order[begin : min(begin + _STEP, high)]
-                part = data[rows]
-                sizes = (len(rows) - np.cumsum(np.bincount(self.length[part]))[:-1]).tolist()
-                first = self.first[part]
-                yield at, rows, sizes, np.concatenate([first[:n] + depth for depth, n in enumerate(sizes)])
+                end = min(begin + _STEP, high)
+                sizes = (end - begin - np.cumsum(np.bincount(length[begin:end]))[:-1]).tolist()
+                yield at, order[begin:end], sizes, np.concatenate([first[begin : begin + n] + depth for depth, n in enumerate(sizes)])
 
 
 def _each_bit(values: np.ndarray, sizes: list[int]) -> np.ndarray:
@@ -171,12 +173,17 @@ class Mixer:
     def _inputs(self, data: np.ndarray, slots: np.ndarray, places: np.ndarray):
         """For a run of bytes at a time: (positions, how many have each bit, code place of every bit,
         log-odds by predictor, their mix, gates with the first and last bit of each)."""
+        # A byte's slots lie side by side, to be read together. Nothing is out of range, and "clip" takes
+        # half the time of a checked look-up.
+        across = np.ascontiguousarray(slots.T, np.uint32)
         for place, rows, sizes, at in self.code.runs(data, places):
-            offset = self.code.offset.take(at)
+            offset = self.code.offset.take(at, mode="clip")
+            here = np.ascontiguousarray(across.take(rows, axis=0, mode="clip").T, np.int64)
             inputs = np.empty((_PREDICTORS, len(at)), np.float32)
-            for odds, slot, found in zip(self.odds, slots, inputs):
-                # Nothing is out of range, and "clip" takes half the time of a checked look-up.
-                odds.take(_each_bit(slot.take(rows), sizes) ^ offset, out=found, mode="clip")
+            for odds, slot, found in zip(self.odds, here, inputs):
+                cells = _each_bit(slot, sizes)
+                cells ^= offset
+                odds.take(cells, out=found, mode="clip")
             ends = np.cumsum([0, *sizes[: _DEPTHS - 1], sum(sizes[_DEPTHS - 1 :])]).tolist()
             gates = [(place * _DEPTHS + n, low, high) for n, (low, high) in enumerate(zip(ends, ends[1:]))]
             # Not a matrix product, whose rounding depends on a bit's position: equal texts score alike.
@@ -191,7 +198,7 @@ class Mixer:
         for piece in _pieces(_symbols(texts)):
             for _, _, at, inputs, mixed, gates in self._inputs(*piece):
                 chance = 1 / (1 + np.exp(-mixed))
-                error = value.take(at) - chance
+                error = value.take(at, mode="clip") - chance
                 bent = inputs * (chance * (1 - chance))
                 for gate, low, high in gates:
                     x = inputs[:, low:high]
@@ -206,10 +213,11 @@ class Mixer:
         for piece in _pieces(symbols):
             logs = np.empty(len(piece[0]))
             for rows, sizes, at, _, mixed, _ in self._inputs(*piece):
-                odds = np.exp(against.take(at) * mixed)  # against each bit
-                inverse, low = np.ones(len(rows)), 0  # 1 / probability of each byte
-                for n in sizes:
-                    inverse[:n] += inverse[:n] * odds[low : low + n]
+                odds = np.exp(against.take(at, mode="clip") * mixed)  # against each bit
+                inverses = np.add(odds, 1, dtype=np.float64)  # 1 / probability of each bit
+                inverse, low = inverses[: len(rows)], len(rows)  # and of each byte
+                for n in sizes[1:]:
+                    inverse[:n] *= inverses[low : low + n]
                     low += n
                 logs[rows] = -np.log(inverse)
             found.append(logs)
@@ -221,25 +229,44 @@ def _count_bits(code: PrefixCode, half: int) -> Callable:
     """Zeros and ones seen in every slot, as pages of a table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, bits = np.zeros((_PREDICTORS, 2 * _SIZE), np.uint32), 0
-        cell = 2 * code.offset + code.value
+        table, waiting, size = np.zeros((_PREDICTORS, 2 * _SIZE)), [], 0
         for batch in batches:
             for _, _, texts in chunks(batch.column("text"), _CHUNK):
-                for data, slots, places in _pieces(_symbols(texts)):
-                    for _, rows, sizes, at in code.runs(data, places):
-                        offset = cell.take(at)
-                        for row, slot in zip(table, slots):
-                            np.add.at(row, _each_bit(2 * slot.take(rows), sizes) ^ offset, np.uint32(1))
-                        bits += len(at)
-                    if bits > 1 << 31:  # before a count can overflow
-                        yield from _pages({(half, n): page for n, page in enumerate(table.reshape(-1, _PAGE))}, 0)
-                        table[:], bits = 0, 0
+                for data, slots, _ in _pieces(_symbols(texts)):
+                    waiting.append((slots.astype(np.uint32) << np.uint32(8)) | data)
+                    size += len(data)
+                    if size > _TALLY:
+                        _tally(code, waiting, table)
+                        waiting, size = [], 0
+        if waiting:
+            _tally(code, waiting, table)
         part = TaskContext.get().partitionId() % 8
         yield from _pages({(half, n): page for n, page in enumerate(table.reshape(-1, _PAGE)) if page.any()}, part)
 
     return run
 
 
+def _tally(code: PrefixCode, seen: list[np.ndarray], table: np.ndarray) -> None:
+    """Add the bits of bytes to the table. ``seen`` holds 256 * slot + byte of each, by predictor. A
+    byte that occurs again after the same context is spelt once and counted as often as it occurs."""
+    cell = 2 * code.offset + code.value
+    for row, keys in zip(table, zip(*seen)):
+        keys = np.sort(np.concatenate(keys))
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        often = np.diff(new, append=len(keys)).astype(float)
+        for low in range(0, len(new), _SPELT):
+            key, times = keys.take(new[low : low + _SPELT]), often[low : low + _SPELT]
+            byte, slot = key & np.uint32(255), (key >> np.uint32(8)).astype(np.int64) * 2
+            left, at = code.length.take(byte), code.first.take(byte)
+            cells, counts = [], []
+            while len(slot):
+                cells.append(slot ^ cell.take(at))
+                counts.append(times)
+                more = np.flatnonzero(left > 1)
+                slot, at, times, left = slot.take(more), at.take(more) + 1, times.take(more), left.take(more) - 1
+            row += np.bincount(np.concatenate(cells), np.concatenate(counts), 2 * _SIZE)
+
+
 def _pages(pages: dict[tuple[int, int], np.ndarray], part: int) -> Iterator[pa.RecordBatch]:
     for (half, number), page in pages.items():
         kind = np.uint32 if page.max() < 1 << 32 else np.uint64

@@ -32,3 +32,20 @@ def test_bits_in_groups_give_what_single_bits_give(monkeypatch):
             log = 0.0
     np.testing.assert_allclose(mixer.log_words(symbols), words, rtol=1e-5)
     np.testing.assert_allclose(mixer.errors(texts)[:, :, 0], slopes, atol=1e-4)
+
+
+def test_bytes_spelt_once_count_as_often_as_they_occur(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SPELT", 7)  # so that they are spelt in parts
+    texts = texts_of(pa.array(["The cat sat on the mat, the cat sat.", "the cat sat on the mat", None, "ü x", "The cat"]))
+    code = prefix_code(1.0 + np.bincount(lower_ascii(texts.data), minlength=256))
+    ((data, slots, _),) = context_mixing._pieces(context_mixing._symbols(texts))
+    want = np.zeros((context_mixing._PREDICTORS, context_mixing._SIZE, 2))
+    for byte, slot in zip(data, slots.T):
+        for at in range(code.first[byte], code.first[byte] + code.length[byte]):
+            for row, s in zip(want, slot):
+                row[s ^ code.offset[at], code.value[at]] += 1
+
+    found = np.zeros((context_mixing._PREDICTORS, 2 * context_mixing._SIZE))
+    keys = (slots.astype(np.uint32) << np.uint32(8)) | data
+    context_mixing._tally(code, [keys[:, :20], keys[:, 20:]], found)
+    np.testing.assert_array_equal(found.reshape(want.shape), want)
